@@ -8,8 +8,12 @@ with ``inline`` (a generator, not a shuffle).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,24 +124,24 @@ def summary_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(*aggs).select(_rows_of(structs))
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_matrix(spark, df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All ordered pairs (left, right, corr); symmetric by construction.
 
-    Each unordered pair is one ``corr`` aggregate in a single pass. A pair
-    with a constant variable is null; the diagonal is 1 otherwise.
+    MLlib's Pearson correlation computes the whole matrix in one distributed
+    pass over assembled vectors; only the p x p matrix reaches the driver. A
+    pair with a constant variable is null; the diagonal is 1 otherwise.
     """
     cols = list(columns)
-    aggs = [(F.var_pop(c) > 0).alias(f"v_{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.corr(cols[i], cols[j]).alias(f"c_{i}_{j}"))
-    structs = []
+    vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(df.select(*cols)).select("_v")
+    matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+    variances = df.agg(*[(F.var_pop(c) > 0).alias(f"v_{i}") for i, c in enumerate(cols)]).first()
+    rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            ok = F.col(f"v_{i}") & F.col(f"v_{j}")
-            value = F.lit(1.0) if i == j else F.col(f"c_{min(i, j)}_{max(i, j)}")
-            structs.append(F.struct(F.lit(a).alias("left"), F.lit(b).alias("right"), F.when(ok, value).alias("corr")))
-    return df.agg(*aggs).select(_rows_of(structs))
+            ok = variances[f"v_{i}"] and variances[f"v_{j}"]
+            value = 1.0 if i == j else float(matrix[min(i, j), max(i, j)])
+            rows.append((a, b, value if ok and not math.isnan(value) else None))
+    return spark.createDataFrame(rows, "left string, right string, corr double")
 
 
 def quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = 10000) -> DataFrame:

@@ -50,7 +50,11 @@ def null_label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.inline(
             F.array(
                 F.struct(F.lit("raw").alias("stage"), F.col("raw_nulls").alias("null_labels"), F.col("raw_rows").alias("rows")),
-                F.struct(F.lit("modelling").alias("stage"), F.col("model_nulls"), F.col("model_rows")),
+                F.struct(
+                    F.lit("modelling").alias("stage"),
+                    F.col("model_nulls").alias("null_labels"),
+                    F.col("model_rows").alias("rows"),
+                ),
             )
         )
     )
@@ -71,7 +75,7 @@ def feature_binned_label_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.correlation_matrix(modelling_view(players(spark, data_dir)), MODELLING_COLUMNS)
+    return explore.correlation_matrix(spark, modelling_view(players(spark, data_dir)), MODELLING_COLUMNS)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
