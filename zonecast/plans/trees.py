@@ -80,15 +80,16 @@ def forest_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout(spark, data_dir, forest_search(spark, data_dir), "maxBins")
 
 
-def tree_nodes(spark: SparkSession, model_path: str, features: list[str] = FEATURES) -> DataFrame:
+def tree_nodes(spark: SparkSession, model: PipelineModel, model_path: str, features: list[str] = FEATURES) -> DataFrame:
     """Node table of a saved tree pipeline: ids, parents, depth, split, path.
 
     The saved model's node data is read with Spark; the walk from the root
     that assigns parents, depths and path text runs on the driver, over at
     most 2^(maxDepth+1) nodes — the size of the model, not of the data.
     """
-    # Only the regressor stage stores data; the path glob works on any file system.
-    nodes = spark.read.parquet(f"{model_path}/stages/*/data").select(
+    last = len(model.stages) - 1
+    stage_dir = f"{model_path}/stages/{last}_{model.stages[last].uid}/data"
+    nodes = spark.read.parquet(stage_dir).select(
         "id", "prediction", "rawCount", "leftChild", "rightChild", F.col("split.featureIndex").alias("fi"),
         F.col("split.leftCategoriesOrThreshold").alias("thr"),
     )
@@ -115,7 +116,8 @@ def tree_nodes(spark: SparkSession, model_path: str, features: list[str] = FEATU
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned tree's splits and leaves as a node table with path conditions."""
-    return tree_nodes(spark, tree_search(spark, data_dir).path)
+    search = tree_search(spark, data_dir)
+    return tree_nodes(spark, search.model, search.path)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
