@@ -1,6 +1,7 @@
 -- Six candidate features paired with the label, one row per input row and candidate.
-SELECT feature, value, winPlacePerc FROM (
-  UNPIVOT INCLUDE NULLS (SELECT walkDistance, killPlace, matchDuration, maxPlace, numGroups, teamKills, winPlacePerc FROM player_stats)
-  ON walkDistance, killPlace, matchDuration, maxPlace, numGroups, teamKills
-  INTO NAME feature VALUE value
+WITH s AS (
+  SELECT walkDistance, killPlace, matchDuration, maxPlace, numGroups, teamKills, winPlacePerc FROM player_stats
 )
+SELECT feature, value, winPlacePerc
+FROM s
+UNPIVOT INCLUDE NULLS (value FOR feature IN (walkDistance, killPlace, matchDuration, maxPlace, numGroups, teamKills))
