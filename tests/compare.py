@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 from datetime import datetime, timezone
 
 import duckdb
@@ -17,6 +16,7 @@ def data_root() -> str:
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the folder's tables registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -26,42 +26,52 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
-    if isinstance(v, datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(timezone.utc).replace(tzinfo=None)
-        return v
+def _plain(v):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_plain(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_plain(x) for x in v)
     return v
 
 
-def normalise(rows, digits: int = 9) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
-
-
-def spark_rows(df):
-    return [tuple(r) for r in df.collect()]
-
-
-def duck_rows(con, sql: str):
-    return con.execute(sql).fetchall()
-
-
-def assert_same(spark_df, con, sql: str, digits: int = 9) -> None:
-    """Same columns, same multiset of rows (doubles to ``digits`` significant digits)."""
-    got = normalise(spark_rows(spark_df), digits)
-    cols = [d[0] for d in con.execute(sql).description]
-    want = normalise(duck_rows(con, sql), digits)
+def _key(v):
+    """Sort key: floats rounded coarsely, NaN and None ordered first."""
+    if v is None:
+        return (0, "")
+    if isinstance(v, float):
+        return (1, "nan") if math.isnan(v) else (2, round(v, 6))
+    if isinstance(v, tuple):
+        return (3, tuple(_key(x) for x in v))
+    return (4, str(v))
+
+
+def _close(a, b, rel: float, abs_tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_match(got_rows, want_rows, rel: float = 1e-9, abs_tol: float = 1e-12) -> None:
+    """Same multiset of rows, doubles compared with a tolerance."""
+    got = sorted((tuple(_plain(v) for v in r) for r in got_rows), key=lambda r: tuple(_key(v) for v in r))
+    want = sorted((tuple(_plain(v) for v in r) for r in want_rows), key=lambda r: tuple(_key(v) for v in r))
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert _close(g, w, rel, abs_tol), f"row {g} != expected {w}"
+
+
+def assert_same(spark_df, con, sql: str, rel: float = 1e-9, abs_tol: float = 1e-12) -> None:
+    """Same columns and the same multiset of rows as the DuckDB statement."""
+    cursor = con.execute(sql)
+    cols = [d[0] for d in cursor.description]
+    want = cursor.fetchall()
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing={list(missing.items())[:5]} extra={list(extra.items())[:5]}"
+    assert_rows_match([tuple(r) for r in spark_df.collect()], want, rel, abs_tol)
