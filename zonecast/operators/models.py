@@ -14,6 +14,7 @@ fold, which is what matters at scale.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -128,21 +129,27 @@ def cross_validate(
     values: Sequence[float],
     fold_col: str = "fold",
     num_folds: int = 3,
+    parallelism: int = 1,
 ) -> list[GridPoint]:
     """Mean k-fold RMSE of each grid value, for any estimator.
 
     Folds come from a column, so they are fixed and reproducible. For fold k
-    each candidate is fit outside fold k and scored on it.
+    each candidate is fit outside fold k and scored on it. With
+    ``parallelism`` > 1 several (fold, value) fits are submitted at once from
+    driver threads, as CrossValidator's parallelism does; every fit is seeded,
+    so results do not depend on it.
     """
-    fold_rmse: dict[float, list[float]] = {v: [] for v in values}
-    for k in range(num_folds):
-        fit_rows = train.where(F.col(fold_col) != k)
+
+    def run(task: tuple[int, float]) -> float:
+        k, v = task
+        model = make_pipeline(v).fit(train.where(F.col(fold_col) != k))
         held_out = train.where(F.col(fold_col) == k)
-        for v in values:
-            model = make_pipeline(v).fit(fit_rows)
-            rmse = regression_metrics(predict(model, held_out)).first()["rmse"]
-            fold_rmse[v].append(float(rmse))
-    return [GridPoint(v, fold_rmse[v]) for v in values]
+        return float(regression_metrics(predict(model, held_out)).first()["rmse"])
+
+    tasks = [(k, v) for k in range(num_folds) for v in values]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = dict(zip(tasks, pool.map(run, tasks)))
+    return [GridPoint(v, [results[(k, v)] for k in range(num_folds)]) for v in values]
 
 
 def grid_table(spark: SparkSession, points: list[GridPoint], name: str, value_type: str) -> DataFrame:

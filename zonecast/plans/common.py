@@ -68,6 +68,17 @@ class Splits:
     test: DataFrame
 
 
+def spread(df: DataFrame, key: str = "Id") -> DataFrame:
+    """Hash-partition by ``key`` when the input has fewer partitions than cores.
+
+    Model fits iterate over their input many times; a table stored as a few
+    large files would otherwise keep most cores idle. Inputs that already have
+    enough partitions (any large table) pass through without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target, key) if df.rdd.getNumPartitions() < target else df
+
+
 @contextmanager
 def kept_splits(spark: SparkSession, data_dir: str):
     """Training and test sides persisted for repeated fits, released after.
@@ -76,8 +87,8 @@ def kept_splits(spark: SparkSession, data_dir: str):
     memory still works.
     """
     rows = split_rows(spark, data_dir)
-    train = rows.where(F.col("side") == "training").persist(StorageLevel.MEMORY_AND_DISK)
-    test = rows.where(F.col("side") == "test").persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(rows.where(F.col("side") == "training")).persist(StorageLevel.MEMORY_AND_DISK)
+    test = spread(rows.where(F.col("side") == "test")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield Splits(rows, train, test)
     finally:

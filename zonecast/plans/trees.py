@@ -21,6 +21,8 @@ TREE_BINS = 100
 FOREST_BINS = [50, 100]
 FOREST_TREES = 24
 FOREST_DEPTH = 10
+# Candidate fits submitted at once during a search.
+SEARCH_PARALLELISM = 3
 
 
 @dataclass
@@ -39,7 +41,7 @@ def _search(spark: SparkSession, data_dir: str, kind: str) -> Search:
 
     def build():
         with kept_splits(spark, data_dir) as s:
-            points = M.cross_validate(s.train, make, values, "fold", NUM_FOLDS)
+            points = M.cross_validate(s.train, make, values, "fold", NUM_FOLDS, parallelism=SEARCH_PARALLELISM)
             best = M.best_point(points).value
             model = make(best).fit(s.train)
         path = output_folder(spark, f"{kind}_model")

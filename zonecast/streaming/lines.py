@@ -40,13 +40,26 @@ def _data_lines(stream: DataFrame) -> DataFrame:
     )
 
 
-def _first_copies(stream: DataFrame) -> DataFrame:
-    """Each (shard, line_no) once, however late or often its copies arrive.
-
-    The deduplication key leaves out the event time, so its state is never
-    dropped; it lives in the checkpointed state store, partitioned by key.
+def _line_versions(stream: DataFrame) -> DataFrame:
+    """Per (shard, line_no): earliest arrival and text over every copy seen so far.
+
+    A streaming aggregation keyed by the line, kept in the checkpointed state
+    store. The first and last batch times that touched a key are aggregated
+    too: in a micro-batch's update output, a line seen for the first time is
+    one whose first and last batch times are equal. Batch times come from the
+    offset log, so a replayed batch sees the same ones.
     """
-    return _data_lines(stream).dropDuplicates(["shard", "line_no"])
+    batch_time = F.current_timestamp()
+    return (
+        _data_lines(stream)
+        .groupBy("shard", "line_no")
+        .agg(
+            F.min("received_at").alias("received_at"),
+            F.min("line").alias("line"),
+            F.min(batch_time).alias("_first_batch"),
+            F.max(batch_time).alias("_last_batch"),
+        )
+    )
 
 
 def _run(writer, checkpoint: str) -> StreamingQuery:
@@ -55,26 +68,46 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def ingest_lines(stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Typed lines appended to a Parquet folder, each (shard, line_no) once.
+def _append_new_lines(stream: DataFrame, output: str, checkpoint: str, build) -> StreamingQuery:
+    """Write ``build(new lines)`` for the lines first seen in each micro-batch.
 
-    The file sink records committed batches in the output folder's log, so a
-    batch replayed after a failure is not written twice.
+    Every copy of a line in the batch counts towards its earliest arrival, and
+    a line already seen in an earlier batch is never written again. Each
+    batch writes its own folder with overwrite, so a replayed batch replaces
+    its earlier attempt instead of adding to it.
     """
-    typed = parse_declared(_first_copies(stream), keep=["shard", "line_no", "received_at"])
-    out = typed.select("shard", "line_no", "Id", LABEL, "received_at")
-    return _run(out.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).drop("_first_batch", "_last_batch")
+        build(new).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    writer = _line_versions(stream).writeStream.outputMode("update").foreachBatch(write_batch)
+    return _run(writer, checkpoint)
+
+
+def ingest_lines(stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Typed lines appended to a folder, each (shard, line_no) once with its
+    earliest arrival, however late or often its copies arrive."""
+
+    def build(new: DataFrame) -> DataFrame:
+        typed = parse_declared(new, keep=["shard", "line_no", "received_at"])
+        return typed.select("shard", "line_no", "Id", LABEL, "received_at")
+
+    return _append_new_lines(stream, output, checkpoint, build)
 
 
 def score_lines(stream: DataFrame, model: PipelineModel, output: str, checkpoint: str) -> StreamingQuery:
     """Score each arriving line once with a fitted pipeline; rows lacking a
     feature (null or NaN) are not scored."""
-    typed = parse_declared(_first_copies(stream), keep=["shard", "line_no"])
-    complete = F.lit(True)
-    for c in FEATURES:
-        complete = complete & is_present(c)
-    scored = M.predict(model, typed.where(complete), keep=["shard", "line_no", "Id"])
-    return _run(scored.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+
+    def build(new: DataFrame) -> DataFrame:
+        typed = parse_declared(new, keep=["shard", "line_no"])
+        complete = F.lit(True)
+        for c in FEATURES:
+            complete = complete & is_present(c)
+        return M.predict(model, typed.where(complete), keep=["shard", "line_no", "Id"])
+
+    return _append_new_lines(stream, output, checkpoint, build)
 
 
 def arrival_window_counts(stream: DataFrame, partials: str, checkpoint: str, lateness: str = "48 hours") -> StreamingQuery:
