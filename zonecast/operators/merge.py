@@ -53,8 +53,20 @@ class PlayerTable:
         """Start a table from the distinct rows of a player table."""
         version_type = "struct<received_at:timestamp,upload_id:bigint,line_no:bigint>"
         rows = players.select(*TRAINING_COLUMNS).distinct().withColumn(VERSION, F.lit(None).cast(version_type))
-        rows.withColumn(BUCKET, bucket_of("Id", buckets)).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
-        return cls(spark, path, buckets)
+        table = cls(spark, path, buckets)
+        table._write(rows.withColumn(BUCKET, bucket_of("Id", buckets)), "errorifexists")
+        return table
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Write rows bucket by bucket: one shuffle on the bucket, one file per
+        bucket, and only the buckets present are replaced."""
+        (
+            rows.repartition(BUCKET)
+            .write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -86,10 +98,5 @@ class PlayerTable:
         # Materialise the merged buckets first: the write replaces the very
         # partitions this plan reads, so the lineage must be cut.
         merged = kept.select(*columns).unionByName(added.select(*columns)).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        self._write(merged, "overwrite")
         winners.unpersist()

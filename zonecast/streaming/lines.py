@@ -49,15 +49,15 @@ def _line_versions(stream: DataFrame) -> DataFrame:
     one whose first and last batch times are equal. Batch times come from the
     offset log, so a replayed batch sees the same ones.
     """
-    batch_time = F.current_timestamp()
     return (
         _data_lines(stream)
+        .withColumn("_batch_time", F.current_timestamp())
         .groupBy("shard", "line_no")
         .agg(
             F.min("received_at").alias("received_at"),
             F.min("line").alias("line"),
-            F.min(batch_time).alias("_first_batch"),
-            F.max(batch_time).alias("_last_batch"),
+            F.min("_batch_time").alias("_first_batch"),
+            F.max("_batch_time").alias("_last_batch"),
         )
     )
 
