@@ -9,7 +9,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from zonecast.plans import explore, ingest, profile, reference_sql, reference_sql_names, ridge, scoring, trees
+from zonecast.plans import explore, ingest, profile, statement_sql, statement_names, ridge, scoring, trees
 
 MODULES = [explore, ingest, profile, ridge, scoring, trees]
 
@@ -21,7 +21,7 @@ def job(name):
     return None
 
 
-JOBS = [n for n in reference_sql_names() if job(n) is not None]
+JOBS = [n for n in statement_names() if job(n) is not None]
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -39,4 +39,4 @@ def con(folder):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_statement(spark, folder, con, name):
-    assert_same(job(name)(spark, folder), con, reference_sql(name))
+    assert_same(job(name)(spark, folder), con, statement_sql(name))

@@ -11,10 +11,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     """The DuckDB statement of what job ``name`` returns."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def statement_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

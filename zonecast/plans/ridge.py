@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from zonecast.operators import evaluate as ev
 from zonecast.operators import models as M
 from zonecast.operators.quality import with_mode
-from zonecast.plans.common import kept_splits, modes, output_folder, remembered, split_rows
+from zonecast.operators.prepare import split_side
+from zonecast.plans.common import kept_splits, modes, output_folder, remembered, split_rows, spread
 from zonecast.schema import FEATURES, LABEL, PREDICTION
 
 REG_PARAM = 0.15
@@ -145,3 +146,21 @@ def model_persist_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     before = M.predict(model, rows).withColumnRenamed(PREDICTION, "before")
     both = M.predict(reloaded, before).withColumnRenamed(PREDICTION, "after")
     return both.select("Id", "before", "after")
+
+
+def match_split_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge held-out error under the row split and under the match split.
+
+    Teammates share one label, so a row split puts near-copies of test labels
+    into training. Splitting by match keeps every team on one side; the gap
+    between the two rows measures how much the row split flatters the model.
+    """
+    rows = split_rows(spark, data_dir).withColumn("match_side", split_side("matchId"))
+    by_match = spread(rows.where(F.col("match_side") == "training")).persist()
+    model = M.ridge_pipeline(REG_PARAM).fit(by_match)
+    by_match.unpersist()
+    match_metrics = ev.regression_metrics(
+        M.predict(model, rows.where(F.col("match_side") == "test"), keep=[LABEL])
+    ).select(F.lit("match").alias("split"), "rows", "rmse", "r2")
+    row_metrics = ridge_holdout_metrics(spark, data_dir).select(F.lit("row").alias("split"), "rows", "rmse", "r2")
+    return row_metrics.unionByName(match_metrics)

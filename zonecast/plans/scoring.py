@@ -1,5 +1,5 @@
 """Scoring new players: input checks, ridge and tree scores, mode-partitioned
-output, and the whole original job end to end."""
+output, and the full job from training statistics to scores."""
 
 from __future__ import annotations
 
@@ -117,15 +117,15 @@ def score_and_write_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notebook_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole original job: clean, explore, fit and tune three models,
-    evaluate, and score the new shard with the tuned tree.
+    """The full job: read under the declared schema, clean, explore, fit and
+    tune three models, evaluate, and score the new shard with the tuned tree.
 
     Side outputs (band counts and the model comparison) are written as
     tables; the tree and forest models are saved by their searches.
     """
     explore.prepare_modelling_view(spark, data_dir)
     spark.table(MODELLING_VIEW).where(F.col("winPlacePerc").isNull()).count()
-    root = output_folder(spark, "notebook")
+    root = output_folder(spark, "end_to_end")
     written(ridge.ridge_coefficients(spark, data_dir), f"{root}/ridge_coefficients")
     written(ridge.residual_band_counts(spark, data_dir), f"{root}/band_counts")
     written(trees.tree_cv_search(spark, data_dir), f"{root}/tree_search")
