@@ -1,9 +1,9 @@
 """Exploration: feature/label pairs, screening, binned shapes, summaries,
 correlations, quantiles and drift.
 
-Each operator computes all of its per-column statistics in a single
-aggregation pass and then turns the one wide row into one row per column
-with ``inline`` (a generator, not a shuffle).
+Per-column statistics are computed in a single pass: rows are unpivoted to
+(column, value) pairs and aggregated by column, with a map-side partial step
+that leaves one row per column and partition before any shuffle.
 """
 
 from __future__ import annotations
@@ -21,10 +21,6 @@ from zonecast.functions.columns import is_present
 from zonecast.schema import LABEL
 
 
-def _rows_of(structs: list[Column]) -> Column:
-    return F.inline(F.array(*structs))
-
-
 def feature_label_pairs(df: DataFrame, candidates: Sequence[str], label: str = LABEL) -> DataFrame:
     """One row per input row and candidate: (feature, value, label).
 
@@ -35,6 +31,20 @@ def feature_label_pairs(df: DataFrame, candidates: Sequence[str], label: str = L
     )
 
 
+def long_values(df: DataFrame, columns: Sequence[str], name: str = "feature", extra: dict | None = None) -> DataFrame:
+    """One row per input row and column: (name, x, *extra), ``extra`` mapping
+    output names to columns carried along.
+
+    Per-column statistics are then one small aggregate grouped by column, which
+    stays in generated code and reduces map-side to one row per column and
+    partition, instead of one very wide aggregate over all columns.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("x")) for c in columns]))
+    extra = extra or {}
+    carried = [c.alias(n) for n, c in extra.items()]
+    return df.select(pairs.alias("_p"), *carried).select(f"_p.{name}", "_p.x", *extra.keys())
+
+
 def screen_features(df: DataFrame, candidates: Sequence[str], label: str = LABEL, min_abs_corr: float = 0.1) -> DataFrame:
     """Pearson correlation of each candidate with the label and a weak flag.
 
@@ -42,29 +52,17 @@ def screen_features(df: DataFrame, candidates: Sequence[str], label: str = LABEL
     constant side gives a null correlation; weak means null or |corr| below
     ``min_abs_corr``. rank orders by |corr| descending, nulls last, then name.
     """
-    y = F.col(label)
-    aggs = []
-    for c in candidates:
-        both = is_present(c) & is_present(label)
-        x_ok, y_ok = F.when(both, F.col(c)), F.when(both, y)
-        aggs += [
-            F.count(x_ok).alias(f"n_{c}"),
-            F.corr(x_ok, y_ok).alias(f"r_{c}"),
-            (F.var_pop(x_ok) > 0).alias(f"vx_{c}"),
-            (F.var_pop(y_ok) > 0).alias(f"vy_{c}"),
-        ]
-    wide = df.agg(*aggs)
-    long = wide.select(
-        _rows_of(
-            [
-                F.struct(
-                    F.lit(c).alias("feature"),
-                    F.col(f"n_{c}").alias("n"),
-                    F.when(F.col(f"vx_{c}") & F.col(f"vy_{c}"), F.col(f"r_{c}")).alias("corr"),
-                )
-                for c in candidates
-            ]
-        )
+    pairs = long_values(df, candidates, extra={"y": F.col(label)}).where(is_present("x") & is_present("y"))
+    stats = pairs.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.corr("x", "y").alias("_r"),
+        F.var_pop("x").alias("_vx"),
+        F.var_pop("y").alias("_vy"),
+    )
+    named = df.sparkSession.createDataFrame([(c,) for c in candidates], "feature string")
+    corr = F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_r"))
+    long = F.broadcast(named).join(stats, "feature", "left").select(
+        "feature", F.coalesce("n", F.lit(0)).alias("n"), corr.alias("corr")
     )
     weak = F.col("corr").isNull() | (F.abs("corr") < min_abs_corr)
     rank = F.row_number().over(Window.orderBy(F.abs("corr").desc_nulls_last(), "feature")).cast("int")
@@ -96,32 +94,18 @@ def summary_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     present counts values neither null nor NaN; statistics use those values.
     """
-    aggs = []
-    for c in columns:
-        v = F.when(~F.isnan(c), F.col(c))
-        aggs += [
-            F.count(v).alias(f"p_{c}"),
-            F.count_if(F.col(c).isNull()).alias(f"nl_{c}"),
-            F.count_if(F.isnan(c)).alias(f"nn_{c}"),
-            F.avg(v).alias(f"m_{c}"),
-            F.stddev_samp(v).alias(f"s_{c}"),
-            F.min(v).alias(f"lo_{c}"),
-            F.max(v).alias(f"hi_{c}"),
-        ]
-    structs = [
-        F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"p_{c}").alias("present"),
-            F.col(f"nl_{c}").alias("nulls"),
-            F.col(f"nn_{c}").alias("nans"),
-            F.col(f"m_{c}").alias("mean"),
-            F.when(F.col(f"p_{c}") >= 2, F.col(f"s_{c}")).alias("stddev"),
-            F.col(f"lo_{c}").alias("min"),
-            F.col(f"hi_{c}").alias("max"),
-        )
-        for c in columns
-    ]
-    return df.agg(*aggs).select(_rows_of(structs))
+    v = F.when(~F.isnan("x"), F.col("x"))
+    present = F.count(v)
+    stats = long_values(df, columns, "column").groupBy("column").agg(
+        present.alias("present"),
+        F.count_if(F.col("x").isNull()).alias("nulls"),
+        F.count_if(F.isnan("x")).alias("nans"),
+        F.avg(v).alias("mean"),
+        F.when(present >= 2, F.stddev_samp(v)).alias("stddev"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    )
+    return stats
 
 
 def correlation_matrix(spark, df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -147,44 +131,39 @@ def correlation_matrix(spark, df: DataFrame, columns: Sequence[str]) -> DataFram
 def quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of each column over present values, one pass.
 
-    ``percentile_approx`` keeps a mergeable sketch per partition, so the work
-    is distributed; its rank error is about n / accuracy.
+    ``percentile_approx`` keeps a mergeable sketch per partition and column,
+    so the work is distributed; its rank error is about n / accuracy.
     """
     probs = [float(p) for p in probabilities]
-    aggs = [
-        F.percentile_approx(F.when(is_present(c), F.col(c)), probs, accuracy).alias(f"q_{i}")
-        for i, c in enumerate(columns)
-    ]
-    structs = [
-        F.struct(F.lit(c).alias("column"), F.lit(p).alias("p"), F.get(F.col(f"q_{i}"), k).alias("value"))
-        for i, c in enumerate(columns)
-        for k, p in enumerate(probs)
-    ]
-    return df.agg(*aggs).select(_rows_of(structs))
+    sketches = (
+        long_values(df, columns, "column")
+        .where(is_present("x"))
+        .groupBy("column")
+        .agg(F.percentile_approx("x", probs, accuracy).alias("q"))
+    )
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("value"))
+    return sketches.select("column", F.inline(pairs))
 
 
 def moments(df: DataFrame, columns: Sequence[str], prefix: str) -> DataFrame:
     """Population mean and standard deviation per column over present values."""
-    aggs = []
-    for c in columns:
-        v = F.when(is_present(c), F.col(c).cast("double"))
-        aggs += [F.avg(v).alias(f"m_{c}"), F.stddev_pop(v).alias(f"s_{c}")]
-    structs = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.col(f"m_{c}").alias(f"{prefix}_mean"),
-            F.col(f"s_{c}").alias(f"{prefix}_std"),
-        )
-        for c in columns
-    ]
-    return df.agg(*aggs).select(_rows_of(structs))
+    return (
+        long_values(df, columns)
+        .where(is_present("x"))
+        .groupBy("feature")
+        .agg(F.avg("x").alias(f"{prefix}_mean"), F.stddev_pop("x").alias(f"{prefix}_std"))
+    )
 
 
 def drift(train: DataFrame, score: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Shift of each feature's mean between two tables, in training std units."""
+    named = train.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
     a = moments(train, columns, "train")
     b = moments(score, columns, "score")
     shift = F.when(F.col("train_std") != 0, (F.col("score_mean") - F.col("train_mean")) / F.col("train_std"))
-    return a.join(b, "feature").select(
-        "feature", "train_mean", "train_std", "score_mean", "score_std", shift.alias("shift")
+    return (
+        F.broadcast(named)
+        .join(a, "feature", "left")
+        .join(b, "feature", "left")
+        .select("feature", "train_mean", "train_std", "score_mean", "score_std", shift.alias("shift"))
     )
