@@ -139,3 +139,25 @@ def test_forest_prediction_is_mean_of_trees_and_importances_sum_to_one(spark):
     for r in scored:
         mean = np.mean([t.predict(r["features"]) for t in forest.trees])
         assert math.isclose(r["Prediction_WP"], mean, rel_tol=1e-9)
+
+
+def test_forest_node_tables_partition_each_bootstrap_sample(spark):
+    from zonecast.plans.trees import forest_nodes
+
+    rng = np.random.default_rng(4)
+    x = rng.random((150, 2))
+    y = x[:, 0] * 0.5 + x[:, 1] * 0.1
+    df = spark.createDataFrame([tuple(map(float, r)) + (float(t),) for r, t in zip(x, y)], "a double, b double, winPlacePerc double")
+    model = M.forest_pipeline(3, 3, 16, features=["a", "b"]).fit(df)
+    path = spark.conf.get("spark.checkpoint.dir") + "/forest-law-model"
+    model.write().overwrite().save(path)
+    rows = forest_nodes(spark, model, path, ["a", "b"]).collect()
+    trees = model.stages[-1].trees
+    assert sorted({r["tree_id"] for r in rows}) == list(range(len(trees)))
+    for t, tree in enumerate(trees):
+        nodes = {r["node_id"]: r for r in rows if r["tree_id"] == t}
+        assert len(nodes) == tree.numNodes
+        for n in nodes.values():
+            if not n["is_leaf"]:
+                kids = [k for k in nodes.values() if k["parent_id"] == n["node_id"]]
+                assert sum(k["rows"] for k in kids) == n["rows"]

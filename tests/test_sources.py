@@ -58,3 +58,21 @@ def test_preview_orders_with_nulls_first_and_ranks(spark):
 def test_schema_report_lists_simple_type_names(spark):
     df = spark.createDataFrame([("x", 1, 2.0)], "s string, i int, d double")
     assert [tuple(r) for r in schema_report(spark, df).collect()] == [(1, "s", "string"), (2, "i", "int"), (3, "d", "double")]
+
+
+def test_player_table_round_trips_through_typed_csv(spark, small_dir):
+    from zonecast.schema import TRAINING_SCHEMA
+    from zonecast.sources.tables import read_players
+
+    players = read_players(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="zonecast-roundtrip-") + "/csv"
+    (
+        players.write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "\\N")
+        .csv(folder)
+    )
+    back = read_csv_typed(spark, folder, TRAINING_SCHEMA, null_value="\\N")
+    assert back.schema == TRAINING_SCHEMA
+    assert back.exceptAll(players).count() == 0 and players.exceptAll(back).count() == 0

@@ -82,25 +82,37 @@ def forest_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout(spark, data_dir, forest_search(spark, data_dir), "maxBins")
 
 
-def tree_nodes(spark: SparkSession, model: PipelineModel, model_path: str, features: list[str] = FEATURES) -> DataFrame:
-    """Node table of a saved tree pipeline: ids, parents, depth, split, path.
+NODE_SCHEMA = (
+    "node_id int, parent_id int, depth int, is_leaf boolean, feature string, threshold double, "
+    "prediction double, rows bigint, path string"
+)
 
-    The saved model's node data is read with Spark; the walk from the root
-    that assigns parents, depths and path text runs on the driver, over at
-    most 2^(maxDepth+1) nodes — the size of the model, not of the data.
+
+def _saved_nodes(spark: SparkSession, model: PipelineModel, model_path: str) -> DataFrame:
+    """Node data of a saved tree or forest pipeline, one row per node.
+
+    A single tree stores node columns directly; a forest nests them under
+    ``nodeData`` next to ``treeID``. Only the regressor stage stores data.
     """
     last = len(model.stages) - 1
-    stage_dir = f"{model_path}/stages/{last}_{model.stages[last].uid}/data"
-    nodes = spark.read.parquet(stage_dir).select(
-        "id", "prediction", "rawCount", "leftChild", "rightChild", F.col("split.featureIndex").alias("fi"),
-        F.col("split.leftCategoriesOrThreshold").alias("thr"),
+    data = spark.read.parquet(f"{model_path}/stages/{last}_{model.stages[last].uid}/data")
+    if "nodeData" in data.columns:
+        data = data.select("treeID", "nodeData.*")
+    else:
+        data = data.withColumn("treeID", F.lit(0))
+    return data.select(
+        "treeID", "id", "prediction", "rawCount", "leftChild", "rightChild",
+        F.col("split.featureIndex").alias("fi"), F.col("split.leftCategoriesOrThreshold").alias("thr"),
     )
-    by_id = {r["id"]: r for r in nodes.collect()}
+
+
+def _walk(nodes: dict, features: list[str]) -> list[tuple]:
+    """Parents, depths and path conditions from the root (node 0) down."""
     rows = []
     stack = [(0, None, 0, "")]
     while stack:
         node_id, parent, depth, path = stack.pop()
-        r = by_id[node_id]
+        r = nodes[node_id]
         leaf = r["leftChild"] < 0
         feature = None if leaf else features[r["fi"]]
         threshold = None if leaf else float(r["thr"][0])
@@ -109,11 +121,27 @@ def tree_nodes(spark: SparkSession, model: PipelineModel, model_path: str, featu
             joiner = " AND " if path else ""
             stack.append((r["rightChild"], node_id, depth + 1, f"{path}{joiner}{feature} > {threshold!r}"))
             stack.append((r["leftChild"], node_id, depth + 1, f"{path}{joiner}{feature} <= {threshold!r}"))
-    schema = (
-        "node_id int, parent_id int, depth int, is_leaf boolean, feature string, threshold double, "
-        "prediction double, rows bigint, path string"
-    )
-    return spark.createDataFrame(rows, schema)
+    return rows
+
+
+def tree_nodes(spark: SparkSession, model: PipelineModel, model_path: str, features: list[str] = FEATURES) -> DataFrame:
+    """Node table of a saved tree pipeline: ids, parents, depth, split, path.
+
+    The saved model's node data is read with Spark; the walk from the root
+    that assigns parents, depths and path text runs on the driver, over at
+    most 2^(maxDepth+1) nodes — the size of the model, not of the data.
+    """
+    nodes = {r["id"]: r for r in _saved_nodes(spark, model, model_path).collect()}
+    return spark.createDataFrame(_walk(nodes, features), NODE_SCHEMA)
+
+
+def forest_nodes(spark: SparkSession, model: PipelineModel, model_path: str, features: list[str] = FEATURES) -> DataFrame:
+    """The node table of every tree of a saved forest, keyed by tree_id."""
+    by_tree: dict[int, dict] = {}
+    for r in _saved_nodes(spark, model, model_path).collect():
+        by_tree.setdefault(r["treeID"], {})[r["id"]] = r
+    rows = [(tree_id, *row) for tree_id, nodes in sorted(by_tree.items()) for row in _walk(nodes, features)]
+    return spark.createDataFrame(rows, "tree_id int, " + NODE_SCHEMA)
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +150,12 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_nodes(spark, search.model, search.path)
 
 
+def forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits and leaves of every tree of the tuned forest, keyed by tree."""
+    search = forest_search(spark, data_dir)
+    return forest_nodes(spark, search.model, search.path)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = M.importance_rows(tree_search(spark, data_dir).model, "tree")
     rows += M.importance_rows(forest_search(spark, data_dir).model, "forest")

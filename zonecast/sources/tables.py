@@ -29,13 +29,16 @@ def read_csv_typed(
     schema: T.StructType = TRAINING_SCHEMA,
     sep: str = ",",
     check_header: bool = False,
+    null_value: str | None = None,
 ) -> DataFrame:
     """Scan delimited text with a header under a declared schema.
 
     Fields bind by position; values that do not parse become null rather than
     failing the job. With ``check_header`` the header names must match the
-    schema instead of being ignored.
+    schema instead of being ignored. ``null_value`` names the text that means
+    null, when the files tell null apart from empty text.
     """
+    options = {"nullValue": null_value} if null_value is not None else {}
     return spark.read.csv(
         path,
         schema=schema,
@@ -43,6 +46,7 @@ def read_csv_typed(
         sep=sep,
         mode="PERMISSIVE",
         enforceSchema=not check_header,
+        **options,
     )
 
 
