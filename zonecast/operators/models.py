@@ -59,8 +59,19 @@ def ridge_pipeline(
     return Pipeline(stages=[assembler(list(features), handle_invalid="keep"), lr])
 
 
-def tree_pipeline(max_depth: int = 15, max_bins: int = 100, seed: int = SEED, features: Sequence[str] = FEATURES) -> Pipeline:
-    """Assembler + a variance-reducing regression tree."""
+def tree_pipeline(
+    max_depth: int = 15,
+    max_bins: int = 100,
+    seed: int = SEED,
+    features: Sequence[str] = FEATURES,
+    max_memory_mb: int = 1024,
+) -> Pipeline:
+    """Assembler + a variance-reducing regression tree.
+
+    ``max_memory_mb`` bounds the split statistics gathered per pass over the
+    data; deep trees need fewer passes with a larger bound. The statistics
+    grow with nodes x features x bins, not with the number of rows.
+    """
     tree = DecisionTreeRegressor(
         featuresCol="features",
         labelCol=LABEL,
@@ -71,6 +82,7 @@ def tree_pipeline(max_depth: int = 15, max_bins: int = 100, seed: int = SEED, fe
         minInfoGain=0.0,
         seed=seed,
         cacheNodeIds=True,
+        maxMemoryInMB=max_memory_mb,
     )
     return Pipeline(stages=[assembler(list(features), handle_invalid="keep"), tree])
 

@@ -126,6 +126,7 @@ def notebook_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     explore.prepare_modelling_view(spark, data_dir)
     spark.table(MODELLING_VIEW).where(F.col("winPlacePerc").isNull()).count()
     root = output_folder(spark, "end_to_end")
+    written(explore.split_train_test(spark, data_dir), f"{root}/split")
     written(ridge.ridge_coefficients(spark, data_dir), f"{root}/ridge_coefficients")
     written(ridge.residual_band_counts(spark, data_dir), f"{root}/band_counts")
     written(trees.tree_cv_search(spark, data_dir), f"{root}/tree_search")
