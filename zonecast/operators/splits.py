@@ -48,8 +48,12 @@ def best_single_split(
         y.alias("y"),
         yy.alias("yy"),
     ).select("p.f", "p.v", "y", "yy")
-    cells = pairs.groupBy("f", "v").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"), F.sum("yy").alias("syy")
+    # The cells feed three later steps; materialise them once in the shared
+    # checkpoint folder instead of re-reading and re-aggregating the rows.
+    cells = (
+        pairs.groupBy("f", "v")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"), F.sum("yy").alias("syy"))
+        .checkpoint(eager=True)
     )
 
     probs = [k / blocks for k in range(1, blocks)]
