@@ -95,7 +95,8 @@ def upsert_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     the returned table is the one read back after the second merge.
     """
     table = PlayerTable.create(spark, output_folder(spark, "player_table"), players(spark, data_dir))
-    incoming = incoming_player_lines(stat_lines(spark, data_dir))
+    incoming = incoming_player_lines(stat_lines(spark, data_dir)).persist()
     table.merge(incoming)
     table.merge(incoming)
+    incoming.unpersist()
     return table.read_training_columns()
