@@ -68,8 +68,25 @@ def assert_rows_match(got_rows, want_rows, rel: float = 1e-9, abs_tol: float = 1
         assert _close(g, w, rel, abs_tol), f"row {g} != expected {w}"
 
 
+# DuckDB result types and the Spark types they stand for.
+DUCK_TO_SPARK = {
+    "VARCHAR": "string",
+    "DOUBLE": "double",
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "BOOLEAN": "boolean",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+    "DOUBLE[]": "array<double>",
+    "VARCHAR[]": "array<string>",
+}
+
+
 def assert_same(spark_df, con, sql: str, rel: float = 1e-9, abs_tol: float = 1e-12) -> None:
-    """Same columns and the same multiset of rows as the DuckDB statement."""
+    """Same columns and types, and the same multiset of rows as the DuckDB statement."""
+    relation = con.sql(sql)
+    want_types = [DUCK_TO_SPARK.get(str(t), str(t)) for t in relation.types]
+    got_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    assert got_types == want_types, (got_types, want_types)
     cursor = con.execute(sql)
     cols = [d[0] for d in cursor.description]
     want = cursor.fetchall()

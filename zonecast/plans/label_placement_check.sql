@@ -6,7 +6,7 @@ WITH c AS (
     AND maxPlace >= 1
 )
 SELECT matchId, count(*) AS checked,
-       count_if(NOT CASE WHEN m = 1 THEN y = 0
+       CAST(count_if(NOT CASE WHEN m = 1 THEN y = 0
                     ELSE abs(implied - round(implied)) <= 0.5 * (m - 1) * 0.0001 + 1e-9
-                         AND round(implied) >= 1 AND round(implied) <= m END) AS inconsistent
+                         AND round(implied) >= 1 AND round(implied) <= m END) AS BIGINT) AS inconsistent
 FROM c GROUP BY matchId
