@@ -13,7 +13,8 @@ from zonecast.operators import models as M
 from zonecast.operators.quality import with_mode
 from zonecast.plans import explore, ridge, trees
 from zonecast.plans.common import modes, output_folder, scoring_players, written
-from zonecast.schema import FEATURES, MODELLING_VIEW, PREDICTION
+from zonecast.schema import FEATURES, MODELLING_VIEW, PREDICTION, RESIDUALS_VIEW
+from zonecast.sources.tables import register_view, run_sql
 
 log = logging.getLogger("zonecast.scoring")
 
@@ -124,11 +125,14 @@ def notebook_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     tables; the tree and forest models are saved by their searches.
     """
     explore.prepare_modelling_view(spark, data_dir)
-    spark.table(MODELLING_VIEW).where(F.col("winPlacePerc").isNull()).count()
+    null_labels = run_sql(spark, f"SELECT count(*) AS n FROM {MODELLING_VIEW} WHERE winPlacePerc IS NULL").first()["n"]
+    log.warning("modelling view holds %d null labels", null_labels)
     root = output_folder(spark, "end_to_end")
     written(explore.split_train_test(spark, data_dir), f"{root}/split")
     written(ridge.ridge_coefficients(spark, data_dir), f"{root}/ridge_coefficients")
-    written(ridge.residual_band_counts(spark, data_dir), f"{root}/band_counts")
+    register_view(ridge.holdout_residuals(spark, data_dir), RESIDUALS_VIEW)
+    bands = run_sql(spark, f"SELECT band, count(*) AS count FROM {RESIDUALS_VIEW} GROUP BY band")
+    written(bands, f"{root}/band_counts")
     written(trees.tree_cv_search(spark, data_dir), f"{root}/tree_search")
     written(trees.forest_cv_search(spark, data_dir), f"{root}/forest_search")
     written(trees.compare_models(spark, data_dir), f"{root}/model_comparison")

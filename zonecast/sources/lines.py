@@ -29,7 +29,8 @@ def drop_byte_order_mark(c: Column) -> Column:
 
 def unquote(c: Column) -> Column:
     """A field wrapped in double quotes loses them."""
-    return F.regexp_replace(c, r'(?s)^"(.*)"\z', "$1")
+    quoted = (F.length(c) >= 2) & c.startswith('"') & c.endswith('"')
+    return F.when(quoted, c.substr(F.lit(2), F.length(c) - 2)).otherwise(c)
 
 
 def split_fields(line: Column, strip_quotes: bool = True) -> Column:
