@@ -67,18 +67,26 @@ def feature_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each candidate with the label, a weak flag (|corr| < 0.1)
+    and a rank: which columns to drop before modelling."""
     return explore.screen_features(players(spark, data_dir), SCREEN_CANDIDATES)
 
 
 def feature_binned_label_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean label per equal-width bin of each candidate feature: the shape of
+    the relation, linear or not."""
     return explore.binned_label_means(players(spark, data_dir), SCREEN_CANDIDATES)
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of every ordered pair of the 16 features and the
+    label over the modelling rows."""
     return explore.correlation_matrix(spark, modelling_view(players(spark, data_dir)), MODELLING_COLUMNS)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of each feature in training and scoring data, and the mean
+    shift in training standard deviations."""
     return explore.drift(players(spark, data_dir), scoring_players(spark, data_dir), FEATURES)
 
 

@@ -42,10 +42,16 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_mismatch_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shards whose header does not name the 29 declared columns in order, with the
+    first differing position and the declared names found elsewhere. Swapped
+    headers mean positional binding mislabels those columns."""
     return header_mismatches(stat_lines(spark, data_dir))
 
 
 def infer_shard_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Narrowest type (int, bigint, double, string) accepting every non-empty
+    field of each header name across all shards, as a schema-inferring CSV
+    read would decide; shows which columns carry text in numeric fields."""
     return infer_column_types(stat_lines(spark, data_dir))
 
 

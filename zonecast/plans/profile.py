@@ -34,6 +34,8 @@ def distinct_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players recorded more than once with different values, and which columns
+    differ: what a key-based merge has to resolve."""
     return quality.conflicting_rows(players(spark, data_dir))
 
 
@@ -49,42 +51,60 @@ def validate_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, matches and share of rows per canonical game mode, with its family
+    and perspective ('unknown' for unmatched text)."""
     return quality.mode_mix(players(spark, data_dir), modes(spark, data_dir))
 
 
 def rating_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating columns with their missing-value markers turned into nulls."""
     return quality.rating_sentinels(players(spark, data_dir))
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match over distinct rows: players, groups, recorded group counts,
+    duration and label range."""
     return quality.match_summary(players(spark, data_dir))
 
 
 def group_label_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams whose members carry different finishing percentiles, which the
+    label definition rules out."""
     return quality.group_label_disagreement(players(spark, data_dir))
 
 
 def label_placement_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match: labels checked and those that are not a whole-place percentile
+    of the match's worst place."""
     return quality.label_placement(players(spark, data_dir))
 
 
 def kill_rank_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match: ranked players, shared kill places, and rows ranked better than
+    some player of the match with more kills."""
     return quality.kill_rank(players(spark, data_dir))
 
 
 def killpoints_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which text forms the kill-rating column takes (integers, padded, decimals,
+    markers, junk) and how many rows each has."""
     return quality.text_forms(players(spark, data_dir))
 
 
 def top_matches_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten matches with most rows and their share: the skew per-match work
+    must absorb."""
     return quality.top_by_rows(players(spark, data_dir))
 
 
 def label_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per game family and tenth of the finishing percentile."""
     return quality.label_buckets(players(spark, data_dir), modes(spark, data_dir))
 
 
 def group_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams per canonical mode and size, flagging teams larger than the mode's
+    team size (oversized) next to partial ones."""
     return quality.group_sizes(players(spark, data_dir), modes(spark, data_dir))
 
 
@@ -126,8 +146,12 @@ def stratified_sample_by_mode(spark: SparkSession, data_dir: str, fraction: floa
 
 
 def feature_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, nulls, NaNs, mean, sample standard deviation, min and max of every
+    double column of the player table."""
     return explore.summary_stats(players(spark, data_dir), DOUBLE_COLUMNS)
 
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1st, 25th, 50th, 75th and 99th percentiles of every feature and
+    the label, from mergeable sketches in one pass."""
     return explore.quantiles(players(spark, data_dir), MODELLING_COLUMNS, [0.01, 0.25, 0.5, 0.75, 0.99])

@@ -28,14 +28,17 @@ def ridge_model(spark: SparkSession, data_dir: str, reg_param: float = REG_PARAM
 
 
 def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelling rows on the test side of the Id-hash split."""
     return split_rows(spark, data_dir).where(F.col("side") == "test")
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelling rows on the training side of the Id-hash split."""
     return split_rows(spark, data_dir).where(F.col("side") == "training")
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """Test rows scored with the ridge model, keeping the requested columns."""
     keep = keep or ["Id", *FEATURES, LABEL]
     return M.predict(ridge_model(spark, data_dir), test_rows(spark, data_dir), keep=keep)
 
@@ -46,10 +49,12 @@ def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows with their 16 features, label and ridge prediction."""
     return holdout_predictions(spark, data_dir)
 
 
 def ridge_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test row count, RMSE and R-squared of the ridge model."""
     return ev.regression_metrics(holdout_predictions(spark, data_dir, keep=[LABEL]))
 
 
@@ -60,15 +65,18 @@ def _banded(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
 
 
 def holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per held-out row: residual, residual in RMSE units, and error band."""
     banded = _banded(spark, data_dir, ["Id", LABEL])
     return banded.select("Id", LABEL, PREDICTION, "residual", "scaled_residual", "band")
 
 
 def residual_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows within one RMSE, within two, and beyond."""
     return ev.band_counts(_banded(spark, data_dir, [LABEL]))
 
 
 def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share and cumulative share of held-out rows per error band."""
     return ev.band_coverage(residual_band_counts(spark, data_dir))
 
 
@@ -89,6 +97,7 @@ def ridge_grid(spark: SparkSession, data_dir: str) -> list[M.GridPoint]:
 
 
 def ridge_cv_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and per-fold RMSE of each ridge penalty over three fixed folds."""
     return M.grid_table(spark, ridge_grid(spark, data_dir), "regParam", "double")
 
 

@@ -76,6 +76,7 @@ def scoring_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge scores for the new shard; rows with a null feature are left out."""
     return score_batch(ridge.ridge_model(spark, data_dir), scoring_players(spark, data_dir))
 
 

@@ -62,10 +62,12 @@ def forest_search(spark: SparkSession, data_dir: str) -> Search:
 
 
 def tree_cv_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and per-fold RMSE of the regression tree for depths 14 and 15."""
     return M.grid_table(spark, tree_search(spark, data_dir).points, "maxDepth", "int")
 
 
 def forest_cv_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and per-fold RMSE of the 24-tree forest for 50 and 100 bins."""
     return M.grid_table(spark, forest_search(spark, data_dir).points, "maxBins", "int")
 
 
@@ -75,10 +77,12 @@ def _holdout(spark: SparkSession, data_dir: str, search: Search, param: str) ->
 
 
 def tree_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows, chosen depth, RMSE and R-squared of the tuned tree."""
     return _holdout(spark, data_dir, tree_search(spark, data_dir), "maxDepth")
 
 
 def forest_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows, chosen bin count, RMSE and R-squared of the tuned forest."""
     return _holdout(spark, data_dir, forest_search(spark, data_dir), "maxBins")
 
 
@@ -157,6 +161,8 @@ def forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 features ranked by share of impurity reduction in the tuned tree
+    and the tuned forest."""
     rows = M.importance_rows(tree_search(spark, data_dir).model, "tree")
     rows += M.importance_rows(forest_search(spark, data_dir).model, "forest")
     return spark.createDataFrame(rows, "model string, rank int, feature string, importance double")
