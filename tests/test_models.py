@@ -161,3 +161,23 @@ def test_forest_node_tables_partition_each_bootstrap_sample(spark):
             if not n["is_leaf"]:
                 kids = [k for k in nodes.values() if k["parent_id"] == n["node_id"]]
                 assert sum(k["rows"] for k in kids) == n["rows"]
+
+
+def test_shifted_grams_give_the_same_fold_errors(spark):
+    rng = np.random.default_rng(21)
+    x = rng.normal(size=(600, 2)) * [1.0, 50.0] + [3.0, 1000.0]
+    y = x @ [0.2, 0.001] + rng.normal(scale=0.05, size=600)
+    fold = rng.integers(0, 3, size=600)
+    rows = [(float(a), float(b), float(t), int(f)) for (a, b), t, f in zip(x, y, fold)]
+    df = spark.createDataFrame(rows, "a double, b double, winPlacePerc double, fold int")
+    plain = M.ridge_grid_from_gram(M.gram_by_group(df, "fold", ["a", "b"]), [0.0, 0.15])
+    shift = M.column_means(df, ["a", "b"])
+    shifted = M.ridge_grid_from_gram(M.gram_by_group(df, "fold", ["a", "b"], shift=shift), [0.0, 0.15])
+    for p, q in zip(plain, shifted):
+        assert np.allclose(p.fold_rmse, q.fold_rmse, rtol=1e-9)
+    for lam, point in zip([0.0, 0.15], shifted):
+        for k in range(3):
+            fit_rows, held = fold != k, fold == k
+            b, w = _ridge_numpy(x[fit_rows], y[fit_rows], lam)
+            rmse = float(np.sqrt(np.mean((y[held] - b - x[held] @ w) ** 2)))
+            assert math.isclose(point.fold_rmse[k], rmse, rel_tol=1e-8)

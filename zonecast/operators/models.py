@@ -175,13 +175,29 @@ def grid_table(spark: SparkSession, points: list[GridPoint], name: str, value_ty
 # ---------------------------------------------------------------- ridge from sufficient statistics
 
 
-def gram_by_group(df: DataFrame, group: str, features: Sequence[str] = FEATURES, label: str = LABEL) -> dict:
-    """Per-group Gram matrices of z = [1, x_1..x_p, y] in one aggregation pass.
+def column_means(df: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> np.ndarray:
+    """Means of the features and the label in one aggregation."""
+    row = df.agg(*[F.avg(F.col(c).cast("double")) for c in [*features, label]]).first()
+    return np.array([float(v) if v is not None else 0.0 for v in row])
+
+
+def gram_by_group(
+    df: DataFrame,
+    group: str,
+    features: Sequence[str] = FEATURES,
+    label: str = LABEL,
+    shift: np.ndarray | None = None,
+) -> dict:
+    """Per-group Gram matrices of z = [1, x_1 - s_1, .., x_p - s_p, y - s_y] in one pass.
 
     Returns {group value: (p+2)x(p+2) numpy array}. Only the upper triangle
-    is aggregated (a hash aggregate with a map-side partial step).
+    is aggregated (a hash aggregate with a map-side partial step). Shifting
+    the columns by their means first keeps the sums free of cancellation,
+    however many rows are summed; ridge weights do not depend on the shift.
     """
-    cols = [F.lit(1.0)] + [F.col(c).cast("double") for c in features] + [F.col(label).cast("double")]
+    names = [*features, label]
+    shift = np.zeros(len(names)) if shift is None else shift
+    cols = [F.lit(1.0)] + [F.col(c).cast("double") - F.lit(float(shift[i])) for i, c in enumerate(names)]
     k = len(cols)
     aggs = []
     for i in range(k):
@@ -211,7 +227,8 @@ def ridge_from_gram(gram: np.ndarray, reg_param: float) -> tuple[float, np.ndarr
     p = cov.shape[0] - 1
     var = np.clip(np.diag(cov), 0.0, None)
     std = np.sqrt(var)
-    scale = np.maximum(1.0, np.abs(means))
+    # A column whose spread is at rounding level of its values is constant.
+    scale = np.maximum(1.0, np.sqrt(np.diag(gram[1:, 1:]) / n))
     active = np.where(std[:p] > 1e-9 * scale[:p])[0]
     weights = np.zeros(p)
     s_y = std[p]
@@ -232,7 +249,11 @@ def sse_from_gram(gram: np.ndarray, intercept: float, weights: np.ndarray) -> fl
 
 
 def ridge_grid_from_gram(grams: dict, reg_params: Sequence[float], num_folds: int = 3) -> list[GridPoint]:
-    """k-fold ridge cross-validation computed entirely from per-fold Grams."""
+    """k-fold ridge cross-validation computed entirely from per-fold Grams.
+
+    All Grams must share one shift; fits and held-out errors are then both
+    computed in the shifted coordinates, where they are unchanged.
+    """
     total = sum(grams.values())
     points = []
     for lam in reg_params:

@@ -90,7 +90,8 @@ def ridge_grid(spark: SparkSession, data_dir: str) -> list[M.GridPoint]:
     """Three-fold ridge search over the penalty grid from one pass of per-fold Grams."""
 
     def build():
-        grams = M.gram_by_group(train_rows(spark, data_dir), "fold")
+        train = train_rows(spark, data_dir)
+        grams = M.gram_by_group(train, "fold", shift=M.column_means(train))
         return M.ridge_grid_from_gram(grams, RIDGE_GRID)
 
     return remembered(spark, data_dir, ("ridge_grid", tuple(RIDGE_GRID)), build)
