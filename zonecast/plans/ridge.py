@@ -13,6 +13,7 @@ from zonecast.operators.prepare import split_side
 from zonecast.plans.common import kept_splits, modes, output_folder, remembered, split_rows, spread
 from zonecast.schema import FEATURES, LABEL, PREDICTION
 
+# Ridge penalty of the main fit, and the penalties searched by cross-validation.
 REG_PARAM = 0.15
 RIDGE_GRID = [0.0, 0.01, 0.15, 1.0]
 

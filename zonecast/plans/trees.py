@@ -16,6 +16,8 @@ from zonecast.plans.common import kept_splits, output_folder, remembered
 from zonecast.plans.ridge import ridge_model, test_rows, train_rows
 from zonecast.schema import FEATURES, LABEL, NUM_FOLDS, PREDICTION, SEED
 
+# Tuning grids and fixed settings of the two tree models: tree depths searched
+# at 100 bins; forest bin counts searched for 24 trees of depth at most 10.
 TREE_DEPTHS = [14, 15]
 TREE_BINS = 100
 FOREST_BINS = [50, 100]
