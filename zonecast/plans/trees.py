@@ -23,8 +23,9 @@ TREE_BINS = 100
 FOREST_BINS = [50, 100]
 FOREST_TREES = 24
 FOREST_DEPTH = 10
-# Candidate fits submitted at once during a search.
-SEARCH_PARALLELISM = 3
+# Candidate fits submitted at once during a search: every (fold, value) pair of
+# the two-point grids over three folds.
+SEARCH_PARALLELISM = 6
 
 
 @dataclass
