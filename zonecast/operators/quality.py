@@ -303,3 +303,26 @@ def label_buckets(players: DataFrame, modes: DataFrame, buckets: int = 10) -> Da
         .groupBy("family", bucket.alias("bucket"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def rating_regimes(players: DataFrame) -> DataFrame:
+    """Per match: rows under each rating regime and whether the match mixes them.
+
+    A row is in the 'rank' regime when rankPoints is set (not -1), in the
+    'points' regime when rankPoints is -1 (kill and win points carry the
+    rating), and 'missing' when rankPoints is null or NaN. A match is
+    expected to use one regime; mixed matches break the sentinel rules.
+    """
+    rank = F.col("rankPoints")
+    regime_rank = is_present(rank) & (rank != -1)
+    regime_points = is_present(rank) & (rank == -1)
+    return (
+        players.groupBy("matchId")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(regime_rank).alias("rank_rows"),
+            F.count_if(regime_points).alias("points_rows"),
+            F.count_if(~is_present(rank)).alias("missing_rows"),
+        )
+        .withColumn("mixed", (F.col("rank_rows") > 0) & (F.col("points_rows") > 0))
+    )

@@ -155,3 +155,9 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 1st, 25th, 50th, 75th and 99th percentiles of every feature and
     the label, from mergeable sketches in one pass."""
     return explore.quantiles(players(spark, data_dir), MODELLING_COLUMNS, [0.01, 0.25, 0.5, 0.75, 0.99])
+
+
+def rating_regime_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match: rows rated by rankPoints, rows rated by kill and win points,
+    rows with no rating, and whether the match mixes the two regimes."""
+    return quality.rating_regimes(players(spark, data_dir))
