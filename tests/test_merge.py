@@ -38,3 +38,16 @@ def test_latest_line_replaces_and_replays_change_nothing(spark):
     kills = {r["Id"]: r["kills"] for r in table.read().select("Id", "kills").collect()}
     assert kills == {"a": 9.0, "b": 1.0, "c": 4.0}
     assert table.read().where(F.col("Id") == "a").count() == 1
+
+
+def test_spreading_a_bucket_over_files_keeps_the_same_rows(spark):
+    rows = [_player(Id=f"p{i}", kills=float(i)) for i in range(40)]
+    base = spark.createDataFrame(rows, TRAINING_SCHEMA)
+    one = PlayerTable.create(spark, tempfile.mkdtemp(prefix="zonecast-merge-") + "/t", base, buckets=2)
+    many = PlayerTable.create(spark, tempfile.mkdtemp(prefix="zonecast-merge-") + "/t", base, buckets=2, files_per_bucket=4)
+    t = datetime(2026, 5, 3, 10)
+    incoming = _incoming(spark, [(t, 1, 1, _player(Id="p3", kills=99.0))])
+    one.merge(incoming)
+    many.merge(incoming)
+    assert sorted(map(tuple, one.read_training_columns().collect())) == sorted(map(tuple, many.read_training_columns().collect()))
+    assert many.read().inputFiles() and len(many.read().inputFiles()) > len(one.read().inputFiles())

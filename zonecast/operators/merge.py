@@ -43,26 +43,38 @@ def latest_per_player(incoming: DataFrame) -> DataFrame:
 class PlayerTable:
     """A bucketed Parquet player table that supports idempotent merges."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int):
+    def __init__(self, spark: SparkSession, path: str, buckets: int, files_per_bucket: int = 1):
         self.spark = spark
         self.path = path
         self.buckets = buckets
+        self.files_per_bucket = files_per_bucket
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, players: DataFrame, buckets: int = 64) -> PlayerTable:
-        """Start a table from the distinct rows of a player table."""
+    def create(
+        cls, spark: SparkSession, path: str, players: DataFrame, buckets: int = 64, files_per_bucket: int = 1
+    ) -> PlayerTable:
+        """Start a table from the distinct rows of a player table.
+
+        ``buckets`` sets how finely merges are confined; ``files_per_bucket``
+        spreads one bucket's rewrite over that many tasks and files, for
+        buckets too large for one task.
+        """
         version_type = "struct<received_at:timestamp,upload_id:bigint,line_no:bigint>"
         rows = players.select(*TRAINING_COLUMNS).distinct().withColumn(VERSION, F.lit(None).cast(version_type))
-        table = cls(spark, path, buckets)
+        table = cls(spark, path, buckets, files_per_bucket)
         table._write(rows.withColumn(BUCKET, bucket_of("Id", buckets)), "errorifexists")
         return table
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        """Write rows bucket by bucket: one shuffle on the bucket, one file per
-        bucket, and only the buckets present are replaced."""
+        """Write rows bucket by bucket: one shuffle on the bucket (and a file
+        slot within it), and only the buckets present are replaced."""
+        if self.files_per_bucket > 1:
+            slot = F.pmod(F.xxhash64(F.col("Id"), F.lit("file")), F.lit(self.files_per_bucket))
+            rows = rows.repartition(self.buckets * self.files_per_bucket, F.col(BUCKET), slot)
+        else:
+            rows = rows.repartition(BUCKET)
         (
-            rows.repartition(BUCKET)
-            .write.mode(mode)
+            rows.write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.path)
