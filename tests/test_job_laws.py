@@ -151,3 +151,10 @@ def test_forest_rules_cover_every_tree(spark, small_dir):
     rows = trees.forest_rules(spark, small_dir).collect()
     assert sorted({r["tree_id"] for r in rows}) == list(range(24))
     assert all(r["depth"] <= 10 for r in rows)
+
+
+def test_end_to_end_job_scores_the_new_shard_with_the_tuned_tree(spark, small_dir):
+    end_to_end = sorted(map(tuple, scoring.notebook_end_to_end(spark, small_dir).collect()))
+    direct = sorted(map(tuple, scoring.score_new_players(spark, small_dir).collect()))
+    assert end_to_end == direct and len(direct) > 0
+    assert spark.catalog.tableExists("project_dataset")
