@@ -116,3 +116,15 @@ def test_small_dimension_only_broadcasts_bounded_tables(spark):
     assert "broadcast" in plan.lower()
     big = quality.small_dimension(spark.range(1000), max_rows=100)
     assert "broadcast" not in big._jdf.queryExecution().logical().toString().lower()
+
+
+def test_rating_regimes_flag_mixed_matches(spark):
+    rows = [
+        _player(Id="a", matchId="m1", rankPoints=-1.0),
+        _player(Id="b", matchId="m1", rankPoints=1500.0),
+        _player(Id="c", matchId="m2", rankPoints=-1.0),
+        _player(Id="d", matchId="m2", rankPoints=None),
+        _player(Id="e", matchId="m3", rankPoints=1400.0),
+    ]
+    out = {r["matchId"]: tuple(r)[1:] for r in quality.rating_regimes(spark.createDataFrame(rows, TRAINING_SCHEMA)).collect()}
+    assert out == {"m1": (2, 1, 1, 0, True), "m2": (2, 0, 1, 1, False), "m3": (1, 1, 0, 0, False)}
