@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.llm.exact_dedup import exact_groups
+from zonecast.llm.language import fit_languages, identify_languages
+from zonecast.llm.mixing import mix_sources
+from zonecast.llm.packing import pack_documents
 from zonecast.llm.simhash import near_duplicates
 from zonecast.session import table_path
 
@@ -21,3 +27,27 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components over three-word shingles and three bits."""
     return near_duplicates(documents(spark, data_dir), words=3, distance=3)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the weighted mix of sources takes."""
+    mixed = mix_sources(documents(spark, data_dir))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of the packed corpus, with a checksum of its ids."""
+    pieces = pack_documents(documents(spark, data_dir), default_tokenizer())
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

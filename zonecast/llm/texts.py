@@ -26,12 +26,14 @@ def bounded_slices(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES)
         yield batch.slice(start, end - start)
 
 
-def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, column: str = "text") -> DataFrame:
+def map_texts(
+    docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, limit: int = BATCH_BYTES
+) -> DataFrame:
     """Apply ``work`` to memory-bounded Arrow slices of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(batch, column):
+            for part in bounded_slices(batch, "text", limit):
                 yield work(part)
 
     return docs.mapInArrow(run, schema)
