@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm.exact_dedup import exact_groups
 from zonecast.llm.language import fit_languages, identify_languages
 from zonecast.llm.mixing import mix_sources
 from zonecast.llm.packing import pack_documents
+from zonecast.llm.pii import KINDS, find_personal_data, fit_field
+from zonecast.llm.quality import fit_quality, score_quality
 from zonecast.llm.simhash import near_duplicates
 from zonecast.session import table_path
 
@@ -51,3 +53,26 @@ def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and digest of the pattern matches, and all spans."""
+    docs = documents(spark, data_dir)
+    found = find_personal_data(docs, fit_field(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    matched = F.filter("spans", lambda s: s.matched)
+    kinds = F.transform(matched, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(matched), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = score_quality(docs, fit_quality(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.letters import SCRIPTS, code_points, hashed, letter_table
+from zonecast.llm.letters import SCRIPTS, bucket, code_points, combined, letter_table
 from zonecast.llm.texts import bounded_slices, map_texts
 
 GRAM_BITS = 16
 SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 UNKNOWN = "und"
 
 
@@ -39,14 +39,13 @@ def _words(texts: list[str]):
     """Letter trigrams, the word starts among them, word scripts and positions."""
     points, text_starts = code_points([t.lower() if len(t.lower()) == len(t) else t for t in texts])
     scripts = letter_table()[points]
-    letter = scripts > 0
-    kept = np.where(letter, points, 0).astype(np.uint64)
-    before = np.concatenate([[0], kept[:-1]]).astype(np.uint64)
-    after = np.concatenate([kept[1:], [0]]).astype(np.uint64)
-    at = np.flatnonzero(letter)
-    grams = hashed((before[at] << np.uint64(42)) | (kept[at] << np.uint64(21)) | after[at], GRAM_BITS)
-    first = np.flatnonzero(before[at] == 0)
-    return grams, first, scripts[at[first]] - 1, at[first], text_starts
+    kept = np.zeros(len(points) + 2, np.uint32)
+    np.multiply(points, scripts > 0, out=kept[1:-1])
+    at = np.flatnonzero(scripts).astype(np.int32)
+    grams = bucket(combined(combined(combined(np.uint32(1), kept[at]), kept[at + 1]), kept[at + 2]), GRAM_BITS)
+    first = np.flatnonzero(kept[at] == 0)
+    starts = at[first].astype(np.int64)
+    return grams, first, scripts[starts] - 1, starts, text_starts
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:

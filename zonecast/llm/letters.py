@@ -19,7 +19,7 @@ SCRIPT_STARTS = [
     (0xFF66, "Kana"), (0xFFA0, "Other"), (0x20000, "Han"), (0x323B0, "Other"),
 ]
 SCRIPTS = sorted({name for _, name in SCRIPT_STARTS})
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_MIX = np.uint32(0x9E3779B1)
 
 
 @lru_cache(1)
@@ -42,6 +42,11 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return points, np.cumsum(sizes) - sizes
 
 
-def hashed(values: np.ndarray, bits: int) -> np.ndarray:
-    """Multiplicative hash of 64-bit values to ``bits`` bits."""
-    return ((values * _MIX) >> np.uint64(64 - bits)).astype(np.int64)
+def combined(hashes: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Extend 32-bit n-gram hashes by one more code point each."""
+    return (hashes ^ (hashes >> np.uint32(15)) ^ points) * _MIX
+
+
+def bucket(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The top ``bits`` bits of 32-bit hashes, as indexes."""
+    return (hashes >> np.uint32(32 - bits)).astype(np.int32)

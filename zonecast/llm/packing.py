@@ -24,8 +24,8 @@ from zonecast.llm.texts import bounded_slices
 TIERS = (1024, 512, 256, 128)
 STEP_TOKENS = 16_384
 END_ID = 0
-CACHED_WORDS = 300_000
-OUT_BYTES = 16 << 20
+CACHED_WORDS = 150_000
+OUT_BYTES = 4 << 20
 _FIELDS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "window", "step_group", "ids"]
 SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, window long, step_group long, ids binary"
