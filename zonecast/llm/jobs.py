@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zonecast.llm.exact_dedup import exact_groups
 from zonecast.llm.language import fit_languages, identify_languages
 from zonecast.llm.mixing import mix_sources
+from zonecast.llm.neighbours import nearest_neighbours
 from zonecast.llm.packing import pack_documents
 from zonecast.llm.pii import KINDS, find_personal_data, fit_field
 from zonecast.llm.quality import fit_quality, score_quality
@@ -76,3 +77,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out).select("doc_id", F.col("quality").alias("label"))
     scored = score_quality(docs, fit_quality(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest rows found for every fiftieth embedding."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
