@@ -14,6 +14,7 @@ from zonecast.llm.neighbours import nearest_neighbours
 from zonecast.llm.packing import pack_documents
 from zonecast.llm.pii import KINDS, find_personal_data, fit_field
 from zonecast.llm.quality import fit_quality, score_quality
+from zonecast.llm.repeats import remove_repeats
 from zonecast.llm.simhash import near_duplicates
 from zonecast.session import table_path
 
@@ -83,3 +84,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest rows found for every fiftieth embedding."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages of earlier ones."""
+    cut = remove_repeats(documents(spark, data_dir), length=50)
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
