@@ -132,7 +132,7 @@ def _stretches(part: pa.Table, repeated: pa.Table, length: int, buckets: int) ->
     for bucket in np.flatnonzero(np.diff(ends)):
         own = slice(ends[bucket], ends[bucket + 1])
         content = b"".join([data[s : s + n] for s, n in zip(starts[own].tolist(), sizes[own].tolist())])
-        numbers = (sizes[own].astype(np.int32), slots[own], owners[own], docs[own].astype(np.int32), first[own])
+        numbers = (sizes[own].astype(np.int32), slots[own], owners[own], docs[own].astype(np.int32), first[own].astype(np.int32))
         rows.append((int(bucket), number, content, *[n.tobytes() for n in numbers]))
     return _table(rows, names, 2)
 
@@ -160,7 +160,7 @@ def _earliest(stretches: list[bytes], owners: np.ndarray, length: int) -> tuple[
 
 def _earlier_copies(lists: pa.Table, length: int) -> pa.Table:
     """Byte ranges of each document that an earlier document has as well."""
-    kinds = {"sizes": np.int32, "slots": np.uint8, "ids": np.int64, "docs": np.int32, "starts": np.int64}
+    kinds = {"sizes": np.int32, "slots": np.uint8, "ids": np.int64, "docs": np.int32, "starts": np.int32}
     columns = {name: _numbers(lists.column(name), kind) for name, kind in kinds.items()}
     sizes, slots, ids, docs, starts = (np.concatenate(columns[name]) for name in kinds)
     parts = np.repeat(lists.column("part").to_numpy(), [len(c) for c in columns["sizes"]])
@@ -211,7 +211,7 @@ def _earlier_copies(lists: pa.Table, length: int) -> pa.Table:
     rows = np.concatenate(found_rows)
     begins, ends = starts[rows] + np.concatenate(found_from), starts[rows] + np.concatenate(found_to)
     rows_of = np.argsort(parts[rows], kind="stable")
-    rows, begins, ends = rows[rows_of], begins[rows_of], ends[rows_of]
+    rows, begins, ends = rows[rows_of], begins[rows_of].astype(np.int32), ends[rows_of].astype(np.int32)
     cuts = np.flatnonzero(np.diff(parts[rows], prepend=-1))
     out = [
         (int(parts[rows[a]]), docs[rows[a:b]].tobytes(), begins[a:b].tobytes(), ends[a:b].tobytes())
@@ -226,7 +226,7 @@ def _without_copies(part: pa.Table, ranges: pa.Table) -> pa.Table:
     spans: list[list[dict]] = [[] for _ in texts]
     if ranges.num_rows:
         docs = np.concatenate(_numbers(ranges.column("docs"), np.int32))
-        starts, ends = (np.concatenate(_numbers(ranges.column(c), np.int64)) for c in ("starts", "ends"))
+        starts, ends = (np.concatenate(_numbers(ranges.column(c), np.int32)) for c in ("starts", "ends"))
         order = np.lexsort((starts, docs))
         for doc, start, end in zip(docs[order].tolist(), starts[order].tolist(), ends[order].tolist()):
             own = spans[doc]
