@@ -26,6 +26,7 @@ from zonecast.llm.suffixes import same_prefixes, suffix_order
 LENGTH = 50
 PART_BYTES = 2 << 20
 SORTED_BYTES = 1 << 20
+COMPARED_STRINGS = 1 << 20
 _LAST_ID = np.iinfo(np.int64).max
 _STRETCHES = "bucket long, part long, content binary, sizes binary, slots binary, ids binary, docs binary, starts binary"
 
@@ -158,6 +159,12 @@ def _earliest(stretches: list[bytes], owners: np.ndarray, length: int) -> tuple[
     return found, np.cumsum(strings) - strings
 
 
+def _bounded(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Ranges of neighbours whose sizes sum to little more than ``most``."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // most)) + 1
+    return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]))
+
+
 def _earlier_copies(lists: pa.Table, length: int) -> pa.Table:
     """Byte ranges of each document that an earlier document has as well."""
     kinds = {"sizes": np.int32, "slots": np.uint8, "ids": np.int64, "docs": np.int32, "starts": np.int32}
@@ -195,17 +202,18 @@ def _earlier_copies(lists: pa.Table, length: int) -> pa.Table:
         counts = np.diff(np.append(offsets, len(least)))
         uses = bounds[chosen + 1] - bounds[chosen]
         rows = np.concatenate([by_text[bounds[i] : bounds[i + 1]] for i in chosen])
-        each = np.repeat(counts, uses)
-        row = np.repeat(np.arange(len(rows)), each)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each)
-        gone = least[np.repeat(np.repeat(offsets, uses), each) + place] < ids[rows[row]]
-        row, place = row[gone], place[gone]
-        if len(row):
-            new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 1))
-            last = np.append(new[1:], len(row)) - 1
-            found_rows.append(rows[row[new]])
-            found_from.append(place[new])
-            found_to.append(place[last] + length)
+        each, base = np.repeat(counts, uses), np.repeat(offsets, uses)
+        for a, b in _bounded(each, COMPARED_STRINGS):
+            row = np.repeat(np.arange(a, b), each[a:b])
+            place = np.arange(len(row)) - np.repeat(np.cumsum(each[a:b]) - each[a:b], each[a:b])
+            gone = least[base[row] + place] < ids[rows[row]]
+            row, place = row[gone], place[gone]
+            if len(row):
+                new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 1))
+                last = np.append(new[1:], len(row)) - 1
+                found_rows.append(rows[row[new]])
+                found_from.append(place[new])
+                found_to.append(place[last] + length)
     if not found_rows:
         return _table([], ["part", "docs", "starts", "ends"], 1)
     rows = np.concatenate(found_rows)
