@@ -118,9 +118,13 @@ def test_tree_rules_leaves_are_training_means(spark, small_dir):
     train = split_rows(spark, small_dir).where("side = 'training'")
     leaves = [n for n in nodes if n["is_leaf"]]
     assert sum(n["rows"] for n in leaves) == train.count()
-    for leaf in leaves[:20]:
-        mean = train.where(leaf["path"] or "true").agg(F.avg(LABEL), F.count(F.lit(1))).first()
-        assert mean[1] == leaf["rows"] and math.isclose(mean[0], leaf["prediction"], rel_tol=1e-9)
+    model = trees.tree_search(spark, small_dir).model
+    scored = model.transform(train).groupBy("Prediction_WP").agg(F.avg(LABEL).alias("mean"), F.count(F.lit(1)).alias("rows")).collect()
+    by_value = {}
+    for leaf in leaves:
+        by_value[leaf["prediction"]] = by_value.get(leaf["prediction"], 0) + leaf["rows"]
+    assert {r["Prediction_WP"]: r["rows"] for r in scored} == by_value
+    assert all(math.isclose(r["mean"], r["Prediction_WP"], rel_tol=1e-9, abs_tol=1e-12) for r in scored)
 
 
 def test_importances_and_comparison(spark, small_dir, con):

@@ -1,5 +1,6 @@
 """The key-based player merge: latest version wins, merges are idempotent."""
 
+import shutil
 import tempfile
 from datetime import datetime
 
@@ -51,3 +52,18 @@ def test_spreading_a_bucket_over_files_keeps_the_same_rows(spark):
     many.merge(incoming)
     assert sorted(map(tuple, one.read_training_columns().collect())) == sorted(map(tuple, many.read_training_columns().collect()))
     assert many.read().inputFiles() and len(many.read().inputFiles()) > len(one.read().inputFiles())
+
+
+def test_reopening_finishes_a_merge_that_lost_a_bucket(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="zonecast-merge-") + "/t"
+    base = spark.createDataFrame([_player(Id=f"p{i}") for i in range(20)], TRAINING_SCHEMA)
+    table = PlayerTable.create(spark, path, base, buckets=2)
+    assert table.recover().read().count() == 20
+    incoming = _incoming(spark, [(datetime(2026, 5, 3), 1, i, _player(Id=f"p{i}", kills=9.0)) for i in range(20)])
+    monkeypatch.setattr(PlayerTable, "_publish", lambda self: shutil.rmtree(f"{path}/bucket=0"))
+    table.merge(incoming)
+    monkeypatch.undo()
+    spark.catalog.refreshByPath(path)
+    assert table.read().count() < 20
+    again = PlayerTable(spark, path, buckets=2).recover()
+    assert again.read().where("kills = 9").count() == again.read().count() == 20

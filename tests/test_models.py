@@ -121,7 +121,7 @@ def test_tree_node_table_laws(spark):
         kids = [k for k in nodes.values() if k["parent_id"] == n["node_id"]]
         if not n["is_leaf"]:
             assert len(kids) == 2 and sum(k["rows"] for k in kids) == n["rows"]
-    for leaf in leaves[:5]:
+    for leaf in leaves:
         cond = leaf["path"] or "true"
         mean = df.where(cond).agg(F.avg("winPlacePerc")).first()[0]
         assert math.isclose(leaf["prediction"], mean, rel_tol=1e-9)

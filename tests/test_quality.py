@@ -110,12 +110,9 @@ def test_top_by_rows_breaks_ties_by_key(spark):
     assert out == [(1, "c", 3, 3 / 7), (2, "a", 2, 2 / 7)]
 
 
-def test_small_dimension_only_broadcasts_bounded_tables(spark):
-    small = spark.range(10)
-    plan = quality.small_dimension(small, max_rows=100)._jdf.queryExecution().logical().toString()
-    assert "broadcast" in plan.lower()
-    big = quality.small_dimension(spark.range(1000), max_rows=100)
-    assert "broadcast" not in big._jdf.queryExecution().logical().toString().lower()
+def test_text_forms_see_line_breaks(spark):
+    rows = spark.createDataFrame([("12",), ("12\n",), ("\n",), ("1.5",)], "killPoints string")
+    assert {r["form"]: r["rows"] for r in quality.text_forms(rows).collect()} == {"integer": 1, "padded_integer": 1, "empty": 1, "decimal": 1}
 
 
 def test_rating_regimes_flag_mixed_matches(spark):

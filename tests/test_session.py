@@ -1,5 +1,8 @@
 """Session helpers: the shared work folder and input spreading."""
 
+import subprocess
+import sys
+
 from zonecast.plans.common import spread
 from zonecast.session import run_folder, shared_root
 
@@ -11,9 +14,22 @@ def test_run_folders_are_fresh_under_the_shared_root(spark):
     assert a != b and a.startswith(root) and b.startswith(root)
 
 
-def test_spread_only_repartitions_narrow_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1).withColumnRenamed("id", "Id")
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 100, 1, cores + 2).withColumnRenamed("id", "Id")
-    assert spread(wide).rdd.getNumPartitions() == cores + 2
+def test_spread_gives_one_layout_for_any_input(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(100).selectExpr("id % 7 AS Id", "id AS value")
+    layouts = [spread(df).rdd.glom().collect() for df in (rows.coalesce(1), rows.repartition(parts + 3))]
+    assert layouts[0] == layouts[1] and len(layouts[0]) == parts
+
+
+FRESH = """
+import sys
+from zonecast.session import build_session
+from zonecast.plans import explore, profile, trees
+spark = build_session("local[2]", conf={"spark.sql.shuffle.partitions": "4"})
+for job in (profile.distinct_player_rows, trees.best_single_split, explore.split_train_test):
+    assert job(spark, sys.argv[1]).count() > 0
+"""
+
+
+def test_jobs_run_without_a_preset_folder(small_dir):
+    subprocess.run([sys.executable, "-c", FRESH, small_dir], check=True, timeout=600)

@@ -3,6 +3,7 @@
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from zonecast.schema import TRAINING_COLUMNS
@@ -51,3 +52,27 @@ def test_arrival_windows_count_rows_lines_and_uploads(spark):
     S.arrival_window_counts(S.line_stream(spark, f"{root}/landing"), f"{root}/parts", f"{root}/ck")
     out = {r["window_start"]: (r["rows"], r["distinct_lines"], r["uploads"]) for r in S.read_arrival_windows(spark, f"{root}/parts").collect()}
     assert out == {t0: (4, 2, 3), t0 + timedelta(hours=1): (1, 1, 1)}
+
+
+def test_failure_within_a_batch_ends_with_the_right_table(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="zonecast-stream-")
+    t0 = datetime(2026, 5, 1, 12)
+    rows = [[(k, "s", n, t0 + timedelta(days=k, seconds=n), _line(n)) for n in range(1, 4 + k)] for k in range(3)]
+    for k, part in enumerate(rows):
+        _batch(spark, part).write.parquet(f"{root}/landing/chunk={k:03d}")
+    real, calls = S.parse_declared, []
+
+    def failing(lines, keep):
+        calls.append(1)
+        if len(calls) == 2:
+            real(lines, keep=keep).write.parquet(f"{root}/out/batch=1")
+            raise RuntimeError("made-up failure after a partial write")
+        return real(lines, keep=keep)
+
+    monkeypatch.setattr(S, "parse_declared", failing)
+    with pytest.raises(Exception, match="made-up failure"):
+        S.ingest_lines(S.line_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ck")
+    S.ingest_lines(S.line_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ck")
+    got = spark.read.parquet(f"{root}/out")
+    want = parse_training_lines(_batch(spark, sum(rows, [])))
+    assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Fourteen lower-case hexadecimal characters: the shape of every id.
-ID_PATTERN = r"^[0-9a-f]{14}$"
+ID_PATTERN = r"^[0-9a-f]{14}\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -29,7 +29,7 @@ def present_or_null(c: str | Column) -> Column:
 
 def strip_blanks(c: str | Column) -> Column:
     """Remove leading and trailing white space of any kind (spaces, tabs)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(col_of(c), r"^\s+|\s+\z", "")
 
 
 def parse_double(c: str | Column) -> Column:
@@ -60,6 +60,3 @@ def canonical_mode(match_type: str | Column) -> Column:
     """Raw game-mode text trimmed of white space and lower-cased."""
     return F.lower(strip_blanks(match_type))
 
-
-def null_safe_same(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)

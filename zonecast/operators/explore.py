@@ -17,8 +17,8 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.columns import is_present
-from zonecast.schema import LABEL
+from zonecast.functions.columns import is_present, present_or_null
+from zonecast.schema import FEATURES, LABEL
 
 
 def feature_label_pairs(df: DataFrame, candidates: Sequence[str], label: str = LABEL) -> DataFrame:
@@ -167,3 +167,12 @@ def drift(train: DataFrame, score: DataFrame, columns: Sequence[str]) -> DataFra
         .join(b, "feature", "left")
         .select("feature", "train_mean", "train_std", "score_mean", "score_std", shift.alias("shift"))
     )
+
+
+def team_features(players: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """Mean and maximum of every feature per team, over its distinct rows.
+
+    Nulls and NaN are left out; repeated rows count once.
+    """
+    stats = [f(present_or_null(c)).alias(f"{c}_{name}") for c in features for name, f in (("mean", F.avg), ("max", F.max))]
+    return players.distinct().groupBy("matchId", "groupId").agg(*stats)

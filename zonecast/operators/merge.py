@@ -8,10 +8,15 @@ from (received_at, upload_id, line_no); rows of the original table have none.
 An incoming line replaces a player's rows only when its version is higher,
 so applying the same or an older batch again changes nothing: merges are
 idempotent and independent of arrival order.
+
+Merged buckets are written to one staging folder first and replace the live ones
+from there. A merge that stops halfway is finished by ``recover``, which a job
+calls when it opens an existing table.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +53,7 @@ class PlayerTable:
         self.path = path
         self.buckets = buckets
         self.files_per_bucket = files_per_bucket
+        self.staging = f"{path.rstrip('/')}-staging"
 
     @classmethod
     def create(
@@ -107,8 +113,25 @@ class PlayerTable:
             .drop("_held")
         )
         columns = TRAINING_COLUMNS + [VERSION, BUCKET]
-        # Materialise the merged buckets first: the write replaces the very
-        # partitions this plan reads, so the lineage must be cut.
-        merged = kept.select(*columns).unionByName(added.select(*columns)).checkpoint(eager=True)
-        self._write(merged, "overwrite")
+        self._mark("writing")
+        kept.select(*columns).unionByName(added.select(*columns)).write.mode("overwrite").parquet(f"{self.staging}/rows")
+        self._mark("ready")
+        self._publish()
         winners.unpersist()
+
+    def _mark(self, state: str) -> None:
+        self.spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").parquet(f"{self.staging}/state")
+
+    def _publish(self) -> None:
+        """Replace the live buckets by the staged ones; doing it again changes nothing."""
+        self._write(self.spark.read.parquet(f"{self.staging}/rows"), "overwrite")
+
+    def recover(self) -> PlayerTable:
+        """Finish the last merge, in case it stopped while it replaced live buckets."""
+        try:
+            state = self.spark.read.parquet(f"{self.staging}/state").first()
+        except AnalysisException:  # no merge yet, or none that reached the live buckets
+            return self
+        if state and state["state"] == "ready":
+            self._publish()
+        return self

@@ -64,7 +64,7 @@ def tree_pipeline(
     max_bins: int = 100,
     seed: int = SEED,
     features: Sequence[str] = FEATURES,
-    max_memory_mb: int = 1024,
+    max_memory_mb: int = 256,
 ) -> Pipeline:
     """Assembler + a variance-reducing regression tree.
 

@@ -25,20 +25,11 @@ def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
     return df.drop(*names)
 
 
-def select_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*names)
-
-
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """Drop rows with a null or NaN in any of ``subset`` (all columns by default)."""
     return df.na.drop(how="any", subset=subset)
 
 
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows where a column is null (NaN is not null)."""
-    return df.where(F.col(column).isNull())
-
-
 def complete_row(columns: list[str] = MODELLING_COLUMNS) -> Column:
     """True when none of ``columns`` is null or NaN."""
     cond = F.lit(True)
@@ -93,11 +84,6 @@ def random_side(df: DataFrame, weights: tuple[float, float] = (TEST_FRACTION, 1
     return df.withColumn("side", F.when(F.rand(seed) < cut, F.lit("test")).otherwise(F.lit("training")))
 
 
-def random_split(df: DataFrame, weights: tuple[float, float] = (TEST_FRACTION, 1 - TEST_FRACTION), seed: int = SEED):
-    """The original seeded random split (test, training)."""
-    return df.randomSplit(list(weights), seed)
-
-
 def assembler(features: list[str] = FEATURES, output: str = "features", handle_invalid: str = "error") -> VectorAssembler:
     """Packs numeric columns, in order, into one vector column."""
     return VectorAssembler(inputCols=list(features), outputCol=output, handleInvalid=handle_invalid)

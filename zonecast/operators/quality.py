@@ -54,29 +54,15 @@ def with_mode(players: DataFrame, modes: DataFrame, column: str = "matchType", u
     """Add mode, family, perspective, team_size from the mode dimension.
 
     The raw text is trimmed and lower-cased; rows with no match get mode
-    'unknown'. The dimension is a small fixed table, broadcast behind a
-    row-count check (see :func:`small_dimension`).
+    'unknown'. Spark broadcasts the dimension if its size in bytes allows.
     """
-    dim = small_dimension(modes.select(F.col("matchType").alias("_mode"), "family", "perspective", "team_size"))
+    dim = modes.select(F.col("matchType").alias("_mode"), "family", "perspective", "team_size")
     joined = players.withColumn("_mode", canonical_mode(column)).join(dim, "_mode", "left")
     return joined.withColumn(
         "mode", F.when(F.col("family").isNotNull(), F.col("_mode")).otherwise(F.lit(unknown))
     ).drop("_mode")
 
 
-MAX_BROADCAST_ROWS = 100_000
-
-
-def small_dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint a dimension table only when its row count is proven small.
-
-    Above the bound the table is returned as is and Spark (with adaptive
-    execution) picks the join strategy from runtime sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def mode_mix(players: DataFrame, modes: DataFrame) -> DataFrame:
     """Players (rows), distinct matches and share of rows per canonical mode."""
     per_mode = with_mode(players, modes).groupBy("mode").agg(
@@ -134,9 +120,9 @@ def killpoints_form(c: Column) -> Column:
     trimmed = strip_blanks(c)
     return (
         F.when(c.isNull(), F.lit("null"))
-        .when(c.rlike(r"^\s*$"), F.lit("empty"))
-        .when(c.rlike(r"^[0-9]+$"), F.lit("integer"))
-        .when(c.rlike(r"^\s*[0-9]+\s*$"), F.lit("padded_integer"))
+        .when(c.rlike(r"^\s*\z"), F.lit("empty"))
+        .when(c.rlike(r"^[0-9]+\z"), F.lit("integer"))
+        .when(c.rlike(r"^\s*[0-9]+\s*\z"), F.lit("padded_integer"))
         .when(
             trimmed.rlike(DECIMAL_PATTERN) & trimmed.rlike(r"\.[0-9]"),
             F.lit("decimal"),
@@ -281,7 +267,7 @@ def group_sizes(players: DataFrame, modes: DataFrame) -> DataFrame:
         .groupBy("groupId")
         .agg(F.countDistinct("Id").alias("size"), F.min("mode").alias("mode"))
     )
-    team = small_dimension(modes.select(F.col("matchType").alias("mode"), "team_size"))
+    team = modes.select(F.col("matchType").alias("mode"), "team_size")
     return (
         groups.join(team, "mode", "left")
         .groupBy("mode", "size")

@@ -1,8 +1,8 @@
 """Shared inputs of the jobs: tables, the modelling data and fitted models.
 
-Fitted models are remembered per Spark application and input folder, so jobs
-that report on the same model (metrics, rules, importances, scoring) fit it
-once per application. Only the models, which already live on the driver, are
+Fitted models are remembered per Spark application and state of the input files,
+so jobs that report on the same model (metrics, rules, importances, scoring) fit
+it once, and again after the player table changes. Only the models, which already live on the driver, are
 remembered; row data is never held across jobs.
 """
 
@@ -11,30 +11,44 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.operators.prepare import modelling_rows, with_split
-from zonecast.session import run_folder
+from zonecast.schema import FEATURES, LABEL
+from zonecast.session import run_folder, table_path
 from zonecast.sources.tables import read_players, read_table
 
 _memo: dict = {}
 _memo_lock = threading.Lock()
 
 
+def _state(spark: SparkSession, data_dir: str) -> tuple:
+    """Names, sizes and times of the player table's files, summed up in one row."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, "player_stats"))
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.sum(each)).first())
+
+
 def remembered(spark: SparkSession, data_dir: str, key: tuple, build: Callable):
-    """Return a value built once per (application, data folder, key)."""
-    full = (spark.sparkContext.applicationId, data_dir, key)
+    """A value built from the player table, once for each state of its files."""
+    full, state = (spark.sparkContext.applicationId, data_dir, key), _state(spark, data_dir)
     with _memo_lock:
-        if full in _memo:
-            return _memo[full]
+        if full in _memo and _memo[full][0] == state:
+            return _memo[full][1]
     value = build()
     with _memo_lock:
-        _memo.setdefault(full, value)
-        return _memo[full]
+        _memo[full] = state, value
+    return value
+
+
+def forget(spark: SparkSession, data_dir: str) -> None:
+    """Let the next jobs on this folder fit their models anew."""
+    with _memo_lock:
+        for full in [f for f in _memo if f[:2] == (spark.sparkContext.applicationId, data_dir)]:
+            del _memo[full]
 
 
 def players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,39 +75,29 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(modelling_rows(players(spark, data_dir), keep=MODEL_KEEP))
 
 
-@dataclass
-class Splits:
-    rows: DataFrame
-    train: DataFrame
-    test: DataFrame
-
-
 def spread(df: DataFrame, key: str = "Id") -> DataFrame:
-    """Hash-partition by ``key`` when the input has fewer partitions than cores.
+    """Deal rows by ``key`` to ``spark.sql.shuffle.partitions`` parts in a fixed order.
 
-    Model fits iterate over their input many times; a table stored as a few
-    large files would otherwise keep most cores idle. Inputs that already have
-    enough partitions (any large table) pass through without a shuffle.
+    Tree and forest fits sample rows by partition and position. With this
+    layout they repeat whatever the number of cores or input files.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target, key) if df.rdd.getNumPartitions() < target else df
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key).sortWithinPartitions(*df.columns)
 
 
 @contextmanager
-def kept_splits(spark: SparkSession, data_dir: str):
-    """Training and test sides persisted for repeated fits, released after.
+def kept_training_rows(spark: SparkSession, data_dir: str):
+    """Features, label and fold of the training rows, persisted for repeated fits.
 
-    Persisting uses memory with disk spill, so a side larger than executor
-    memory still works.
+    Persisting uses memory with disk spill, so more rows than executor memory
+    holds still work.
     """
-    rows = split_rows(spark, data_dir)
-    train = spread(rows.where(F.col("side") == "training")).persist(StorageLevel.MEMORY_AND_DISK)
-    test = spread(rows.where(F.col("side") == "test")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = split_rows(spark, data_dir).where(F.col("side") == "training").select("Id", "fold", *FEATURES, LABEL)
+    train = spread(rows).drop("Id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield Splits(rows, train, test)
+        yield train
     finally:
         train.unpersist()
-        test.unpersist()
 
 
 def written(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:

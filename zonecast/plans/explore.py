@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.operators import explore
+from zonecast.operators.explore import team_features
 from zonecast.operators.prepare import (
     complete_row,
     drop_columns,
@@ -16,7 +17,7 @@ from zonecast.operators.prepare import (
     random_side,
     split_side,
 )
-from zonecast.plans.common import kept_splits, players, scoring_players, split_rows
+from zonecast.plans.common import output_folder, players, scoring_players, split_rows, written
 from zonecast.schema import (
     FEATURES,
     FIRST_DROP,
@@ -96,15 +97,12 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Side and modelling row count per Id; the sides are kept while counted."""
-    with kept_splits(spark, data_dir) as s:
-        per_id = (
-            s.train.unionByName(s.test)
-            .groupBy("Id")
-            .agg(F.first("side").alias("side"), F.count(F.lit(1)).alias("rows"))
-        )
-        # Materialise in the shared checkpoint folder before the sides are released.
-        return per_id.checkpoint(eager=True)
+    """Side and modelling row count per Id. The sides are kept, with the two
+    columns in use, until the counts are written."""
+    sides = split_rows(spark, data_dir).select("Id", "side").persist()
+    counts = written(sides.groupBy("Id", "side").agg(F.count(F.lit(1)).alias("rows")), output_folder(spark, "split"))
+    sides.unpersist()
+    return counts
 
 
 def match_split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +125,11 @@ def random_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the seeded random 15/85 split, in one pass."""
     rows = random_side(modelling_rows(players(spark, data_dir)))
     return rows.groupBy("side").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def group_mean_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's features beside the mean and maximum of the player's team."""
+    rows = players(spark, data_dir)
+    team = team_features(rows)
+    stats = [c for c in team.columns if c not in ("matchId", "groupId")]
+    return rows.join(team, ["matchId", "groupId"]).select("Id", "groupId", "matchId", *FEATURES, *stats, LABEL)

@@ -97,12 +97,8 @@ def late_line_report(spark: SparkSession, data_dir: str, allowance_seconds: int
 def upsert_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge re-sent and new player lines into a copy of the player table.
 
-    The merge is applied twice with the same input to show it is idempotent;
-    the returned table is the one read back after the second merge.
+    The returned table is read back after the merge.
     """
     table = PlayerTable.create(spark, output_folder(spark, "player_table"), players(spark, data_dir))
-    incoming = incoming_player_lines(stat_lines(spark, data_dir)).persist()
-    table.merge(incoming)
-    table.merge(incoming)
-    incoming.unpersist()
+    table.merge(incoming_player_lines(stat_lines(spark, data_dir)))
     return table.read_training_columns()

@@ -9,12 +9,12 @@ from zonecast.functions.columns import is_present
 from zonecast.operators import explore, quality
 from zonecast.plans.common import modes, output_folder, players, written
 from zonecast.schema import DOUBLE_COLUMNS, LABEL, MODELLING_COLUMNS, SEED, TRAINING_COLUMNS
-from zonecast.sources.tables import preview, schema_report as schema_rows
+from zonecast.sources.tables import preview, read_table, schema_report as schema_rows
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns and types of the player table, in order."""
-    return schema_rows(spark, players(spark, data_dir))
+    """Columns and types that the stored player table really has, in order."""
+    return schema_rows(spark, read_table(spark, data_dir, "player_stats"))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from zonecast.functions.columns import parse_double
 from zonecast.operators import evaluate as ev
 from zonecast.operators import models as M
 from zonecast.operators.quality import with_mode
-from zonecast.operators.prepare import split_side
-from zonecast.plans.common import kept_splits, modes, output_folder, remembered, split_rows, spread
-from zonecast.schema import FEATURES, LABEL, PREDICTION
+from zonecast.operators.prepare import modelling_rows, modelling_view, split_side, with_split
+from zonecast.plans.common import kept_training_rows, modes, output_folder, remembered, split_rows
+from zonecast.schema import FEATURES, LABEL, MODELLING_VIEW, PREDICTION, TRAINING_FIELDS
+from zonecast.sources.tables import drop_view, read_csv_typed, register_view
 
 # Ridge penalty of the main fit, and the penalties searched by cross-validation.
 REG_PARAM = 0.15
@@ -22,8 +25,7 @@ def ridge_model(spark: SparkSession, data_dir: str, reg_param: float = REG_PARAM
     """The ridge pipeline fitted on every training row (remembered per application)."""
 
     def build():
-        with kept_splits(spark, data_dir) as s:
-            return M.ridge_pipeline(reg_param).fit(s.train)
+        return M.ridge_pipeline(reg_param).fit(train_rows(spark, data_dir).select(*FEATURES, LABEL))
 
     return remembered(spark, data_dir, ("ridge", float(reg_param)), build)
 
@@ -114,8 +116,8 @@ def ridge_best_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_fit_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ridge objective solved by L-BFGS passes instead of a closed solve."""
-    with kept_splits(spark, data_dir) as s:
-        model = M.ridge_pipeline(REG_PARAM, solver="l-bfgs", max_iter=100, tol=1e-12).fit(s.train)
+    with kept_training_rows(spark, data_dir) as train:
+        model = M.ridge_pipeline(REG_PARAM, solver="l-bfgs", max_iter=100, tol=1e-12).fit(train)
     iterations = int(model.stages[-1].summary.totalIterations)
     intercept, terms = M.linear_terms(model)
     rows = [("intercept", intercept, iterations)] + [(name, w, iterations) for _, name, w in terms]
@@ -167,11 +169,29 @@ def match_split_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     between the two rows measures how much the row split flatters the model.
     """
     rows = split_rows(spark, data_dir).withColumn("match_side", split_side("matchId"))
-    by_match = spread(rows.where(F.col("match_side") == "training")).persist()
-    model = M.ridge_pipeline(REG_PARAM).fit(by_match)
-    by_match.unpersist()
+    model = M.ridge_pipeline(REG_PARAM).fit(rows.where(F.col("match_side") == "training").select(*FEATURES, LABEL))
     match_metrics = ev.regression_metrics(
         M.predict(model, rows.where(F.col("match_side") == "test"), keep=[LABEL])
     ).select(F.lit("match").alias("split"), "rows", "rmse", "r2")
     row_metrics = ridge_holdout_metrics(spark, data_dir).select(F.lit("row").alias("split"), "rows", "rmse", "r2")
     return row_metrics.unionByName(match_metrics)
+
+
+def train_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and evaluate the ridge model on a folder of training CSV files.
+
+    The files are read under the declared columns by position; text that is no
+    number becomes null. One row: files and rows read, rows per side, and the
+    held-out error. The modelling view is registered anew.
+    """
+    drop_view(spark, MODELLING_VIEW)
+    text = StructType([StructField(name, StringType()) for name, _ in TRAINING_FIELDS])
+    raw = read_csv_typed(spark, folder, text).withColumn("_file", F.input_file_name())
+    typed = raw.select("_file", *[(F.col(c) if kind == "string" else parse_double(c)).alias(c) for c, kind in TRAINING_FIELDS])
+    register_view(modelling_view(typed.select(*[c for c, _ in TRAINING_FIELDS])), MODELLING_VIEW)
+    rows = with_split(modelling_rows(typed))
+    model = M.ridge_pipeline(REG_PARAM).fit(rows.where(F.col("side") == "training").select(*FEATURES, LABEL))
+    read = typed.agg(F.countDistinct("_file").alias("files"), F.count(F.lit(1)).alias("file_rows"))
+    sides = rows.agg(F.count(F.lit(1)).alias("modelling_rows"), F.count_if(F.col("side") == "training").alias("training_rows"))
+    error = ev.regression_metrics(M.predict(model, rows.where(F.col("side") == "test"), keep=[LABEL]))
+    return read.join(sides).join(error).select("files", "file_rows", "modelling_rows", "training_rows", F.col("rows").alias("test_rows"), "rmse", "r2")

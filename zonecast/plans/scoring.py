@@ -6,15 +6,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.operators import models as M
 from zonecast.operators.quality import with_mode
 from zonecast.plans import explore, ridge, trees
-from zonecast.plans.common import modes, output_folder, scoring_players, written
+from zonecast.plans.common import forget, modes, output_folder, scoring_players, written
 from zonecast.schema import FEATURES, MODELLING_VIEW, PREDICTION, RESIDUALS_VIEW
-from zonecast.sources.tables import register_view, run_sql
+from zonecast.sources.tables import read_csv_inferred, register_view, run_sql
 
 log = logging.getLogger("zonecast.scoring")
 
@@ -99,12 +99,44 @@ def _score_and_report(spark: SparkSession, model: PipelineModel, df: DataFrame,
     return written(score_batch(model, df), f"{root}/scores")
 
 
-def score_and_write_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ridge scores written to a folder partitioned by canonical mode.
+def score_csv(spark: SparkSession, data_dir: str, csv_path: str, skip_nulls: bool = False) -> DataFrame:
+    """Score a CSV file of new players with the tuned tree.
+
+    Names come from the file's header and types from its data; ids keep their
+    text. A row without a value in one of the features is an error before any
+    score is written, unless ``skip_nulls`` asks to leave such rows out and report
+    their number.
+    """
+    rows = read_csv_inferred(spark, csv_path, text_columns=["Id"])
+    if not skip_nulls:
+        complete = scorable(rows)
+        lacking = rows.count() - complete.count()
+        if lacking:
+            raise ValueError(f"{lacking} rows lack a feature; pass skip_nulls to leave them out")
+    return _score_and_report(spark, trees.tree_search(spark, data_dir).model, rows, output_folder(spark, "csv_scores"))
+
+
+def calibrated_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge scores moved to the nearest percentile that the player's match can have.
 
-    The folder is written with overwrite twice from the same input: the second
-    write replaces the first rather than adding to it.
+    With m places the valid values are k / (m - 1). The number of places is the
+    largest one recorded for the match, so it takes no window over a match.
     """
+    new = scoring_players(spark, data_dir)
+    places = new.groupBy("matchId").agg(F.max("maxPlace").cast("int").alias("max_place"))
+    scored = score_batch(ridge.ridge_model(spark, data_dir), new, ["Id", "matchId"]).join(places, "matchId", "left")
+    return scored.select("Id", "matchId", "max_place", PREDICTION, nearest_place(F.col(PREDICTION), F.col("max_place")).alias("calibrated"))
+
+
+def nearest_place(score: Column, places: Column) -> Column:
+    """The nearest of 0, 1/(places-1), ..., 1; halves go up and NaN gives null."""
+    steps = F.greatest(F.coalesce(places, F.lit(1)) - 1, F.lit(0))
+    chosen = F.least(F.greatest(F.floor(score * steps + 0.5), F.lit(0)), steps)
+    return F.when(~F.isnan(score), F.when(steps > 0, chosen / steps).otherwise(F.lit(0.0)))
+
+
+def score_and_write_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge scores written to a folder partitioned by canonical mode."""
     raw = scoring_players(spark, data_dir)
     scored = M.predict(
         ridge.ridge_model(spark, data_dir),
@@ -113,8 +145,7 @@ def score_and_write_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_mode = with_mode(scored, modes(spark, data_dir)).select("mode", "Id", PREDICTION)
     path = output_folder(spark, "ridge_scores_by_mode")
-    for _ in range(2):
-        by_mode.write.mode("overwrite").partitionBy("mode").parquet(path)
+    by_mode.write.mode("overwrite").partitionBy("mode").parquet(path)
     return spark.read.schema(f"Id string, {PREDICTION} double, mode string").parquet(path).select("mode", "Id", PREDICTION)
 
 
@@ -122,9 +153,10 @@ def notebook_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full job: read under the declared schema, clean, explore, fit and
     tune three models, evaluate, and score the new shard with the tuned tree.
 
-    Side outputs (band counts and the model comparison) are written as
-    tables; the tree and forest models are saved by their searches.
+    All models are fitted anew. Side outputs (band counts and the model
+    comparison) and both tuned models are saved in the run's own folder.
     """
+    forget(spark, data_dir)
     explore.prepare_modelling_view(spark, data_dir)
     null_labels = run_sql(spark, f"SELECT count(*) AS n FROM {MODELLING_VIEW} WHERE winPlacePerc IS NULL").first()["n"]
     log.warning("modelling view holds %d null labels", null_labels)
@@ -136,5 +168,7 @@ def notebook_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     written(bands, f"{root}/band_counts")
     written(trees.tree_cv_search(spark, data_dir), f"{root}/tree_search")
     written(trees.forest_cv_search(spark, data_dir), f"{root}/forest_search")
+    for name, search in (("tree", trees.tree_search), ("forest", trees.forest_search)):
+        search(spark, data_dir).model.write().save(f"{root}/{name}_model")
     written(trees.compare_models(spark, data_dir), f"{root}/model_comparison")
     return score_new_players(spark, data_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zonecast.operators import evaluate as ev
 from zonecast.operators import models as M
 from zonecast.operators.splits import best_single_split as exact_split
-from zonecast.plans.common import kept_splits, output_folder, remembered
+from zonecast.plans.common import kept_training_rows, output_folder, remembered
 from zonecast.plans.ridge import ridge_model, test_rows, train_rows
 from zonecast.schema import FEATURES, LABEL, NUM_FOLDS, PREDICTION, SEED
 
@@ -23,9 +23,9 @@ TREE_BINS = 100
 FOREST_BINS = [50, 100]
 FOREST_TREES = 24
 FOREST_DEPTH = 10
-# Candidate fits submitted at once during a search: every (fold, value) pair of
-# the two-point grids over three folds.
-SEARCH_PARALLELISM = 6
+# Candidate fits submitted at once during a search. Each holds its own copy of the
+# binned rows, so more of them need more executor memory.
+SEARCH_PARALLELISM = 2
 
 
 @dataclass
@@ -43,10 +43,10 @@ def _search(spark: SparkSession, data_dir: str, kind: str) -> Search:
         make, values = (lambda b: M.forest_pipeline(FOREST_TREES, FOREST_DEPTH, int(b), SEED)), FOREST_BINS
 
     def build():
-        with kept_splits(spark, data_dir) as s:
-            points = M.cross_validate(s.train, make, values, "fold", NUM_FOLDS, parallelism=SEARCH_PARALLELISM)
+        with kept_training_rows(spark, data_dir) as train:
+            points = M.cross_validate(train, make, values, "fold", NUM_FOLDS, parallelism=SEARCH_PARALLELISM)
             best = M.best_point(points).value
-            model = make(best).fit(s.train)
+            model = make(best).fit(train)
         path = output_folder(spark, f"{kind}_model")
         model.write().save(path)
         return Search(points, best, model, path)

@@ -113,4 +113,4 @@ NUM_FOLDS = 3
 
 # Names of the SQL views the modelling flow registers.
 MODELLING_VIEW = "project_dataset"
-RESIDUALS_VIEW = "project_rmse_evaluation"
+RESIDUALS_VIEW = "ridge_residuals"

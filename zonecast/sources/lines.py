@@ -2,8 +2,8 @@
 
 An uploaded shard arrives as rows of ``(upload_id, shard, line_no,
 received_at, line)``; line 0 is the header. Parsing happens entirely in Spark
-SQL expressions (split, regex, try_cast), so it runs inside generated code on
-the executors and never fails on a malformed field.
+SQL expressions (split, regex, try_cast) on the executors and never fails on a
+malformed field.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.columns import DECIMAL_PATTERN, ID_PATTERN, parse_double
 from zonecast.schema import ID_COLUMNS, TRAINING_COLUMNS, TRAINING_FIELDS
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 NUM_FIELDS = len(TRAINING_COLUMNS)
 
 
@@ -85,9 +85,8 @@ def parse_training_lines(lines: DataFrame) -> DataFrame:
     return parse_declared(data)
 
 
-def quarantine_reason(line: Column) -> Column:
-    """Why a cleaned data line does not parse cleanly; null for clean lines."""
-    fields = split_fields(line)
+def quarantine_reason(line: Column, fields: Column) -> Column:
+    """Why a cleaned data line with these fields does not parse cleanly; null for clean lines."""
     bad_number = F.exists(
         F.array(*[F.get(fields, i) for i, (_, kind) in enumerate(TRAINING_FIELDS) if kind == "double"]),
         lambda f: (f != F.lit("")) & ~f.rlike(DECIMAL_PATTERN) & (f != F.lit("NaN")),
@@ -106,7 +105,8 @@ def quarantine_reason(line: Column) -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Unique data lines with a ``reason`` column (null when clean)."""
-    return unique_data_lines(lines).withColumn("reason", quarantine_reason(F.col("line")))
+    split = unique_data_lines(lines).withColumn("_fields", split_fields(F.col("line")))
+    return split.withColumn("reason", quarantine_reason(F.col("line"), F.col("_fields"))).drop("_fields")
 
 
 def incoming_player_lines(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,13 +52,19 @@ def read_csv_typed(
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", text_columns: Sequence[str] = ()) -> DataFrame:
     """Scan delimited text, names from the header and types inferred from the data.
 
+    ``text_columns`` stay text even if all their values look like numbers.
+
     Inference costs an extra pass over the input; prefer the typed read when the
     layout is known.
     """
-    return spark.read.csv(path, header=True, inferSchema=True, sep=sep)
+    found = spark.read.csv(path, header=True, inferSchema=True, sep=sep)
+    if not text_columns:
+        return found
+    fields = [T.StructField(f.name, T.StringType() if f.name in text_columns else f.dataType) for f in found.schema]
+    return spark.read.csv(path, schema=T.StructType(fields), header=True, sep=sep)
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from zonecast.functions.columns import is_present
 from zonecast.operators import models as M
 from zonecast.operators.merge import PlayerTable
-from zonecast.schema import FEATURES, LABEL, PREDICTION
+from zonecast.schema import FEATURES
 from zonecast.sources.lines import drop_carriage_return, incoming_player_lines, parse_declared
 
 LINE_SCHEMA = "upload_id bigint, shard string, line_no bigint, received_at timestamp, line string"
@@ -40,28 +40,6 @@ def _data_lines(stream: DataFrame) -> DataFrame:
     )
 
 
-def _line_versions(stream: DataFrame) -> DataFrame:
-    """Per (shard, line_no): earliest arrival and text over every copy seen so far.
-
-    A streaming aggregation keyed by the line, kept in the checkpointed state
-    store. The first and last batch times that touched a key are aggregated
-    too: in a micro-batch's update output, a line seen for the first time is
-    one whose first and last batch times are equal. Batch times come from the
-    offset log, so a replayed batch sees the same ones.
-    """
-    return (
-        _data_lines(stream)
-        .withColumn("_batch_time", F.current_timestamp())
-        .groupBy("shard", "line_no")
-        .agg(
-            F.min("received_at").alias("received_at"),
-            F.min("line").alias("line"),
-            F.min("_batch_time").alias("_first_batch"),
-            F.max("_batch_time").alias("_last_batch"),
-        )
-    )
-
-
 def _run(writer, checkpoint: str) -> StreamingQuery:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -71,18 +49,20 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
 def _append_new_lines(stream: DataFrame, output: str, checkpoint: str, build) -> StreamingQuery:
     """Write ``build(new lines)`` for the lines first seen in each micro-batch.
 
-    Every copy of a line in the batch counts towards its earliest arrival, and
-    a line already seen in an earlier batch is never written again. Each
-    batch writes its own folder with overwrite, so a replayed batch replaces
-    its earlier attempt instead of adding to it.
+    A batch is reduced to one row per line with its earliest arrival, and lines
+    that earlier batches wrote are left out by their keys, so no text is kept as
+    streaming state. Each batch overwrites its own folder, so a replayed batch
+    replaces its earlier attempt.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).drop("_first_batch", "_last_batch")
+        new = batch.groupBy("shard", "line_no").agg(F.min("received_at").alias("received_at"), F.min("line").alias("line"))
+        if batch_id:
+            known = batch.sparkSession.read.parquet(output).where(F.col("batch") < batch_id)
+            new = new.join(known.select("shard", "line_no"), ["shard", "line_no"], "left_anti")
         build(new).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
-    writer = _line_versions(stream).writeStream.outputMode("update").foreachBatch(write_batch)
-    return _run(writer, checkpoint)
+    return _run(_data_lines(stream).writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def ingest_lines(stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
@@ -90,8 +70,7 @@ def ingest_lines(stream: DataFrame, output: str, checkpoint: str) -> StreamingQu
     earliest arrival, however late or often its copies arrive."""
 
     def build(new: DataFrame) -> DataFrame:
-        typed = parse_declared(new, keep=["shard", "line_no", "received_at"])
-        return typed.select("shard", "line_no", "Id", LABEL, "received_at")
+        return parse_declared(new, keep=["shard", "line_no", "received_at"])
 
     return _append_new_lines(stream, output, checkpoint, build)
 
