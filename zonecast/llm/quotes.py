@@ -55,18 +55,23 @@ def _parents(messages: DataFrame) -> DataFrame:
 
 
 def _roots(parents: DataFrame, folder: str) -> DataFrame:
-    """Follow the parents to the top, doubling the distance in each round."""
+    """Follow the parents to the top, doubling the distance in each round.
+
+    Only messages whose top so far is itself a reply go into the next join.
+    """
     spark = parents.sparkSession
-    tops, step = parents.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"), F.lit(True).alias("moved")), 0
+    tops, step = parents.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth")), 0
+    replies = parents.select(F.col("message_id").alias("top"), F.lit(True).alias("open"))
+    tops = tops.join(replies, "top", "left").withColumn("open", F.col("open").isNotNull())
     while True:
         tops.write.parquet(f"{folder}/{step}")
         tops, step = spark.read.parquet(f"{folder}/{step}"), step + 1
-        if tops.where("moved").isEmpty():
-            return tops.drop("moved")
-        above = tops.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        tops = tops.join(above, "top", "left").select(
-            "message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")
-        )
+        moving = tops.where("open")
+        if moving.isEmpty():
+            return tops.drop("open")
+        above = tops.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), F.col("open").alias("on"))
+        moved = moving.join(above, "top").select("next", "message_id", (F.col("depth") + F.col("more")).alias("depth"), "on")
+        tops = tops.where("NOT open").unionByName(moved.toDF("top", "message_id", "depth", "open"))
 
 
 def reply_conversations(messages: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
