@@ -24,7 +24,7 @@ from zonecast.llm.texts import bounded_slices
 TIERS = (1024, 512, 256, 128)
 STEP_TOKENS = 16_384
 END_ID = 0
-CACHED_WORDS = 250_000
+CACHED_WORDS = 700_000
 OUT_BYTES = 4 << 20
 _FIELDS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "window", "step_group", "ids"]
 SCHEMA = (
