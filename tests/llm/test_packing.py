@@ -12,7 +12,7 @@ from zonecast.llm.packing import TokenEncoder, pack_documents
 
 TEXTS = [
     None, "", "a", "Two  spaces, \n newline \n\n ends ", "tab\there it's <|endoftext|>  x 　 y", "trailing ",
-    "naïve café 漢字 🙂 don't 123 456", "long word " * 3_000, "x" * 5_000, " lead", "\n", "a" * 200 + " b" * 300,
+    "naïve café 漢字 🙂 don't 123 456", "long word " * 3_000, "x" * 5_000, " lead", "\n", "nul \0 in\0 words \0", "a" * 200 + " b" * 300,
 ]
 
 

@@ -14,7 +14,9 @@ import json
 import os
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -51,25 +53,48 @@ class TokenEncoder:
         self.tokenizer.encode_special_tokens = True
         spec = json.loads(tokenizer_json)
         pre = spec.get("pre_tokenizer") or {}
-        self.by_word = pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True) and not spec.get("normalizer")
+        vocabulary = self.tokenizer.get_vocab()
+        # A byte-level vocabulary writes each byte of a token as one character.
+        self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token)
+        self.by_word = (
+            pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True)
+            and not spec.get("normalizer") and all(t["special"] for t in spec.get("added_tokens") or [])
+            and np.count_nonzero(self.sizes == 1) >= 256
+        )
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as one text and cut its ids at the words' ends."""
+        ids = self._encode("".join(words))
+        ends = np.cumsum([len(w.encode()) for w in words])
+        cuts = (4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)).tolist()
+        joined = ids.tobytes()
+        self.known.update(zip(words, (joined[a:b] for a, b in zip([0, *cuts], cuts))))
 
     def __call__(self, text: str) -> bytes:
         if not self.by_word:
-            return self._encode([text])[0]
-        if self._loose.search(text):
-            words = self._word.split(text)
+            return self._encode(text).tobytes()
+        if "\0" in text or self._loose.search(text):
+            first, *words = self._word.split(text)
         else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + w for w in rest]]
+            # Every space starts a word here, and a plain split is faster.
+            first, *words = text.replace(" ", "\0 ").split("\0")
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         if new := list(set(words).difference(self.known)):
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, words))
+            self._learn(new)
+        return self._encode(first).tobytes() + b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> TokenEncoder:
+    """One encoder for all tasks of a Python worker, so that its words stay known."""
+    return TokenEncoder(tokenizer_json)
 
 
 class TierPacker:
@@ -145,7 +170,7 @@ def pack_documents(
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TokenEncoder(spec.value)
+        encode = shared_encoder(spec.value)
         packer = TierPacker(tiers, TaskContext.get().partitionId() << 40, step_tokens)
         end, rows, held = end_id.to_bytes(4, "little"), [], 0
         for batch in batches:
