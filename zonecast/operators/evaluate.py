@@ -14,13 +14,13 @@ from zonecast.schema import LABEL, PREDICTION
 
 
 def metric_columns(label: str = LABEL, prediction: str = PREDICTION) -> list[Column]:
-    """rows, rmse and r2 over a table of labelled predictions.
+    """rows, rmse and r2 over the labelled predictions of a table.
 
     r2 = 1 - SSE / SST with SST about the mean label of the same rows; it can
     be negative and is null when the labels are constant.
     """
     err = F.col(label) - F.col(prediction)
-    n = F.count(F.lit(1))
+    n = F.count(label)
     sse = F.sum(err * err)
     sst = F.var_pop(label) * n
     return [

@@ -176,3 +176,38 @@ def team_features(players: DataFrame, features: list[str] = FEATURES) -> DataFra
     """
     stats = [f(present_or_null(c)).alias(f"{c}_{name}") for c in features for name, f in (("mean", F.avg), ("max", F.max))]
     return players.distinct().groupBy("matchId", "groupId").agg(*stats)
+
+
+def match_ranks(players: DataFrame, folder: str, features: list[str] = FEATURES) -> DataFrame:
+    """Share of the match's other players with a smaller value, per row and feature.
+
+    Counts the match's distinct rows; nulls and NaN are left out and get no rank,
+    nor do rows without a matchId. Equal values share a rank. A match of any size
+    works: its values are counted first and then summed up range by range, so no
+    task ever holds a whole match. Both intermediate tables are written to ``folder``.
+    """
+    spark = players.sparkSession
+    match = ["matchId", "feature"]
+    values = long_values(players.distinct(), features, extra={"matchId": F.col("matchId")}).where(is_present("x"))
+    counts = values.groupBy(*match, "x").agg(F.count(F.lit(1)).alias("n"))
+    counts.repartitionByRange(*match, "x").withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/values")
+    counts = spark.read.parquet(f"{folder}/values")
+
+    earlier = (Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*match)
+    ranges = counts.groupBy(*match, "part").agg(F.sum("n").alias("size")).select(
+        *match, "part",
+        F.coalesce(F.sum("size").over(whole.orderBy("part").rowsBetween(*earlier)), F.lit(0)).alias("before"),
+        F.sum("size").over(whole).alias("total"),
+    )
+    below = F.coalesce(F.sum("n").over(Window.partitionBy(*match, "part").orderBy("x").rowsBetween(*earlier)), F.lit(0))
+    ranks = counts.withColumn("below", below).join(ranges, [*match, "part"]).select(
+        *match, "x", ((F.col("before") + F.col("below")) / F.greatest(F.col("total") - 1, F.lit(1))).alias("rank")
+    )
+
+    players.select("Id", "matchId", *features).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    asked = long_values(rows, features, extra={"row": F.col("row"), "matchId": F.col("matchId")}).where(is_present("x"))
+    columns = [F.max(F.when(F.col("feature") == c, F.col("rank"))).alias(f"{c}_rank") for c in features]
+    found = asked.join(ranks, [*match, "x"]).groupBy("row").agg(*columns)
+    return rows.join(found, "row", "left").select("Id", "matchId", *[f"{c}_rank" for c in features])

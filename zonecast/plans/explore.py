@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.operators import explore
-from zonecast.operators.explore import team_features
+from zonecast.operators.explore import match_ranks, team_features
 from zonecast.operators.prepare import (
     complete_row,
     drop_columns,
@@ -133,3 +133,8 @@ def group_mean_features(spark: SparkSession, data_dir: str) -> DataFrame:
     team = team_features(rows)
     stats = [c for c in team.columns if c not in ("matchId", "groupId")]
     return rows.join(team, ["matchId", "groupId"]).select("Id", "groupId", "matchId", *FEATURES, *stats, LABEL)
+
+
+def match_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each player stands within the match on every feature, from 0 to 1."""
+    return match_ranks(players(spark, data_dir), output_folder(spark, "match_ranks"))

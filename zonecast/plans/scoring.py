@@ -9,12 +9,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.functions.columns import present_or_null
 from zonecast.operators import models as M
+from zonecast.operators.evaluate import metric_columns
 from zonecast.operators.quality import with_mode
 from zonecast.plans import explore, ridge, trees
 from zonecast.plans.common import forget, modes, output_folder, scoring_players, written
-from zonecast.schema import FEATURES, MODELLING_VIEW, PREDICTION, RESIDUALS_VIEW
-from zonecast.sources.tables import read_csv_inferred, register_view, run_sql
+from zonecast.schema import FEATURES, LABEL, MODELLING_VIEW, PREDICTION, RESIDUALS_VIEW
+from zonecast.sources.tables import read_csv_inferred, read_table, register_view, run_sql
 
 log = logging.getLogger("zonecast.scoring")
 
@@ -123,11 +125,15 @@ def calibrated_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     largest one recorded for the match, so it takes no window over a match.
     """
     new = scoring_players(spark, data_dir)
-    places = new.groupBy("matchId").agg(F.max("maxPlace").cast("int").alias("max_place"))
-    scored = score_batch(ridge.ridge_model(spark, data_dir), new, ["Id", "matchId"]).join(places, "matchId", "left")
+    scored = score_batch(ridge.ridge_model(spark, data_dir), new, ["Id", "matchId"]).join(match_places(new), "matchId", "left")
     return scored.select("Id", "matchId", "max_place", PREDICTION, nearest_place(F.col(PREDICTION), F.col("max_place")).alias("calibrated"))
 
 
+def match_places(players: DataFrame) -> DataFrame:
+    """The largest number of places recorded for each match."""
+    return players.groupBy("matchId").agg(F.max("maxPlace").cast("int").alias("max_place"))
+
+
 def nearest_place(score: Column, places: Column) -> Column:
     """The nearest of 0, 1/(places-1), ..., 1; halves go up and NaN gives null."""
     steps = F.greatest(F.coalesce(places, F.lit(1)) - 1, F.lit(0))
@@ -135,6 +141,59 @@ def nearest_place(score: Column, places: Column) -> Column:
     return F.when(~F.isnan(score), F.when(steps > 0, chosen / steps).otherwise(F.lit(0.0)))
 
 
+def team_placements(players: DataFrame, scores: DataFrame) -> DataFrame:
+    """One valid placement per player, shared by the team.
+
+    A team's score is the mean over its scored players, each counted once, moved
+    to the nearest valid value of the match. A team without any score is placed
+    in the middle.
+    """
+    each = scores.groupBy("Id").agg(F.max(PREDICTION).alias(PREDICTION))
+    scored = players.groupBy("Id").agg(F.min(F.struct("groupId", "matchId")).alias("team")).select("Id", "team.*").join(each, "Id", "left")
+    teams = scored.groupBy("groupId", "matchId").agg(F.coalesce(F.avg(PREDICTION), F.lit(0.5)).alias("score"))
+    placed = teams.join(match_places(players), "matchId", "left").select(
+        "groupId", "matchId", nearest_place(F.col("score"), F.col("max_place")).alias(LABEL)
+    )
+    return scored.join(placed, ["groupId", "matchId"]).select("Id", "groupId", "matchId", PREDICTION, LABEL)
+
+
+def placement_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final placements of the new shard from the tuned tree, also written as CSV."""
+    root = output_folder(spark, "submission")
+    placed = written(team_placements(scoring_players(spark, data_dir), score_new_players(spark, data_dir)), f"{root}/placements")
+    placed.select("Id", LABEL).write.csv(f"{root}/csv", header=True)
+    return placed
+
+
+def scores_against_results(players: DataFrame, scores: DataFrame, results: DataFrame) -> DataFrame:
+    """rows, unlabelled, rmse and r2 of scores once the teams' results are known.
+
+    Every scored player counts once; players with a NaN feature are left out.
+    """
+    spoiled = F.exists(F.array(*[F.col(c).cast("double") for c in FEATURES]), F.isnan)
+    teams = players.groupBy("Id").agg(
+        F.min(F.struct("groupId", "matchId")).alias("team"), F.max(F.coalesce(spoiled, F.lit(False))).alias("spoiled")
+    )
+    labels = results.groupBy("groupId", "matchId").agg(F.max(present_or_null(LABEL)).alias(LABEL))
+    each = scores.groupBy("Id").agg(F.max(PREDICTION).alias(PREDICTION))
+    known = teams.where("NOT spoiled").select("Id", "team.*").join(each, "Id").join(labels, ["groupId", "matchId"], "left")
+    rows, rmse, r2 = metric_columns()
+    return known.agg(rows, F.count_if(F.col(LABEL).isNull()).alias("unlabelled"), rmse, r2)
+
+
+def new_shard_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the tree and ridge scores on the new shard beside the held-out error."""
+    new, results = scoring_players(spark, data_dir), read_table(spark, data_dir, "team_results")
+
+    def report(name: str, model: PipelineModel, holdout: DataFrame) -> DataFrame:
+        promised = holdout.first()["rmse"]
+        found = scores_against_results(new, score_batch(model, new), results)
+        return found.select(F.lit(name).alias("model"), "*", F.lit(promised).cast("double").alias("holdout_rmse"))
+
+    tree = report("tree", trees.tree_search(spark, data_dir).model, trees.tree_holdout_metrics(spark, data_dir))
+    return tree.union(report("ridge", ridge.ridge_model(spark, data_dir), ridge.ridge_holdout_metrics(spark, data_dir)))
+
+
 def score_and_write_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge scores written to a folder partitioned by canonical mode."""
     raw = scoring_players(spark, data_dir)
