@@ -35,6 +35,16 @@ def test_word_by_word_encoding_equals_whole_texts(tokenizer_path):
         assert np.frombuffer(encode(text or ""), "<u4").tolist() == plain_ids(tokenizer_path, text)[:-1]
 
 
+def test_every_kind_of_character_and_long_runs(tokenizer_path):
+    with open(tokenizer_path, encoding="utf-8") as file:
+        encode = TokenEncoder(file.read())
+    assert encode.ranked
+    characters = [chr(c) for c in [*range(0x3000), *range(0x3000, 0x110000, 211)] if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c} {c} {c}1{c} .{c}" for c in characters), "a b" + "\n" * 300_000 + "c " + "^" * 300_000 + " d"]
+    for text in texts:
+        assert np.frombuffer(encode(text), "<u4").tolist() == plain_ids(tokenizer_path, text)[:-1]
+
+
 def test_round_trip_without_padding(spark, tokenizer_path):
     rows = pack_documents(documents(spark, TEXTS).repartition(3), tokenizer_path).collect()
     pieces, windows, groups = defaultdict(list), defaultdict(list), defaultdict(dict)

@@ -28,18 +28,40 @@ STEP_TOKENS = 16_384
 END_ID = 0
 CACHED_WORDS = 700_000
 OUT_BYTES = 4 << 20
+RANKED_WORD = 200
+# How byte-level vocabularies split a text before they merge bytes.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _FIELDS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "window", "step_group", "ids"]
 SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, window long, step_group long, ids binary"
 )
 
 
+def ranked_encoding(model: dict, special: set[str]):
+    """A byte-level model as ranks, which encode new words about three times as fast.
+
+    None if ids do not follow the order of the merges, as ranks need.
+    """
+    import tiktoken
+
+    vocabulary = {token: i for token, i in model["vocab"].items() if token not in special}
+    merged = [vocabulary.get("".join(m) if isinstance(m, list) else m.replace(" ", "")) for m in model["merges"]]
+    if model.get("ignore_merges") or None in merged or merged != sorted(set(merged)) or len(vocabulary) != 256 + len(merged):
+        return None
+    # Visible Latin-1 bytes stand for themselves, the others follow from U+0100 on.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)).difference(visible))
+    byte = {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items()}
+    return tiktoken.Encoding("ranked", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+
+
 class TokenEncoder:
     """Texts to token ids, as little-endian unsigned 32-bit integers.
 
     Byte-level vocabularies always start a new piece at a space before a visible
-    character. For them every such word is encoded once and remembered; other
-    vocabularies encode whole texts.
+    character. For them every such word is encoded once and remembered, by ranks
+    unless it is very long; other vocabularies encode whole texts.
     """
 
     _loose = re.compile(r" (?=\s|\Z)")
@@ -63,6 +85,8 @@ class TokenEncoder:
             and not spec.get("normalizer") and all(t["special"] for t in spec.get("added_tokens") or [])
             and np.count_nonzero(self.sizes == 1) >= 256
         )
+        special = {t["content"] for t in spec.get("added_tokens") or []}
+        self.ranked = ranked_encoding(spec["model"], special) if self.by_word else None
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
@@ -70,7 +94,13 @@ class TokenEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words as one text and cut its ids at the words' ends."""
-        ids = self._encode("".join(words))
+        if self.ranked:
+            # The splitter of the ranked encoding cannot take endless runs of one kind.
+            self.known.update((w, self._encode(w).tobytes()) for w in words if len(w) > RANKED_WORD)
+            words = [w for w in words if len(w) <= RANKED_WORD]
+            ids = np.array(self.ranked.encode_ordinary("".join(words)), "<u4")
+        else:
+            ids = self._encode("".join(words))
         ends = np.cumsum([len(w.encode()) for w in words])
         cuts = (4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)).tolist()
         joined = ids.tobytes()
