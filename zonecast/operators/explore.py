@@ -178,13 +178,14 @@ def team_features(players: DataFrame, features: list[str] = FEATURES) -> DataFra
     return players.distinct().groupBy("matchId", "groupId").agg(*stats)
 
 
-def match_ranks(players: DataFrame, folder: str, features: list[str] = FEATURES) -> DataFrame:
+def match_ranks(players: DataFrame, folder: str, features: list[str] = FEATURES, keep: list[str] = ()) -> DataFrame:
     """Share of the match's other players with a smaller value, per row and feature.
 
     Counts the match's distinct rows; nulls and NaN are left out and get no rank,
     nor do rows without a matchId. Equal values share a rank. A match of any size
     works: its values are counted first and then summed up range by range, so no
     task ever holds a whole match. Both intermediate tables are written to ``folder``.
+    The columns in ``keep`` follow the ranks unchanged.
     """
     spark = players.sparkSession
     match = ["matchId", "feature"]
@@ -205,9 +206,9 @@ def match_ranks(players: DataFrame, folder: str, features: list[str] = FEATURES)
         *match, "x", ((F.col("before") + F.col("below")) / F.greatest(F.col("total") - 1, F.lit(1))).alias("rank")
     )
 
-    players.select("Id", "matchId", *features).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    players.select(*dict.fromkeys(["Id", "matchId", *features, *keep])).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
     asked = long_values(rows, features, extra={"row": F.col("row"), "matchId": F.col("matchId")}).where(is_present("x"))
     columns = [F.max(F.when(F.col("feature") == c, F.col("rank"))).alias(f"{c}_rank") for c in features]
     found = asked.join(ranks, [*match, "x"]).groupBy("row").agg(*columns)
-    return rows.join(found, "row", "left").select("Id", "matchId", *[f"{c}_rank" for c in features])
+    return rows.join(found, "row", "left").select("Id", "matchId", *[f"{c}_rank" for c in features], *keep)

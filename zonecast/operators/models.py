@@ -213,6 +213,12 @@ def gram_by_group(
     return out
 
 
+def without_feature(gram: np.ndarray, removed: str | None, features: Sequence[str] = FEATURES) -> np.ndarray:
+    """A Gram matrix of [1, x, y] as if ``removed`` had never been a feature."""
+    left = [i for i in range(len(gram)) if removed is None or i != 1 + list(features).index(removed)]
+    return gram[np.ix_(left, left)]
+
+
 def ridge_from_gram(gram: np.ndarray, reg_param: float) -> tuple[float, np.ndarray]:
     """Ridge intercept and raw-unit weights from a Gram matrix of [1, x, y].
 

@@ -133,16 +133,9 @@ def label_median_by_mode_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stratified_sample_by_mode(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
-    """A seeded Bernoulli sample with the same fraction in every game mode.
-
-    ``sampleBy`` keeps each row independently with its stratum's fraction;
-    the mode list is read from the small mode dimension.
-    """
-    mode_table = modes(spark, data_dir)
-    with_modes = quality.with_mode(players(spark, data_dir), mode_table)
-    strata = [r["matchType"] for r in mode_table.select("matchType").collect()] + ["unknown"]
-    sample = with_modes.sampleBy("mode", {m: fraction for m in strata}, SEED)
-    return sample.select("Id", "mode", LABEL)
+    """A seeded sample that keeps each row of every game mode with the same chance."""
+    sample = players(spark, data_dir).select("Id", "matchType", LABEL).where(F.rand(SEED) < fraction)
+    return quality.with_mode(sample, modes(spark, data_dir)).select("Id", "mode", LABEL)
 
 
 def feature_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from zonecast.functions.columns import parse_double
+from zonecast.functions.columns import is_present, parse_double
 from zonecast.operators import evaluate as ev
 from zonecast.operators import models as M
+from zonecast.operators.explore import match_ranks, team_features
+from zonecast.operators.prepare import complete_row, modelling_rows, modelling_view, split_side, with_split
 from zonecast.operators.quality import with_mode
-from zonecast.operators.prepare import modelling_rows, modelling_view, split_side, with_split
-from zonecast.plans.common import kept_training_rows, modes, output_folder, remembered, split_rows
+from zonecast.plans.common import kept_training_rows, modes, output_folder, players, remembered, scoring_players, split_rows, written
 from zonecast.schema import FEATURES, LABEL, MODELLING_VIEW, PREDICTION, TRAINING_FIELDS
-from zonecast.sources.tables import drop_view, read_csv_typed, register_view
+from zonecast.sources.tables import drop_view, read_csv_typed, read_table, register_view
 
 # Ridge penalty of the main fit, and the penalties searched by cross-validation.
 REG_PARAM = 0.15
@@ -89,15 +90,19 @@ def ridge_equation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(text, terms)], "equation string, terms int")
 
 
-def ridge_grid(spark: SparkSession, data_dir: str) -> list[M.GridPoint]:
-    """Three-fold ridge search over the penalty grid from one pass of per-fold Grams."""
+def fold_grams(spark: SparkSession, data_dir: str) -> dict:
+    """Gram matrix of every fold of the training rows: all that ridge searches need."""
 
     def build():
         train = train_rows(spark, data_dir)
-        grams = M.gram_by_group(train, "fold", shift=M.column_means(train))
-        return M.ridge_grid_from_gram(grams, RIDGE_GRID)
+        return M.gram_by_group(train, "fold", shift=M.column_means(train))
+
+    return remembered(spark, data_dir, ("fold_grams",), build)
+
 
-    return remembered(spark, data_dir, ("ridge_grid", tuple(RIDGE_GRID)), build)
+def ridge_grid(spark: SparkSession, data_dir: str) -> list[M.GridPoint]:
+    """Three-fold ridge search over the penalty grid."""
+    return M.ridge_grid_from_gram(fold_grams(spark, data_dir), RIDGE_GRID)
 
 
 def ridge_cv_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +110,22 @@ def ridge_cv_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.grid_table(spark, ridge_grid(spark, data_dir), "regParam", "double")
 
 
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of the ridge model without each feature in turn.
+
+    The first row ('none') has all features. Every fit uses the same per-fold
+    Gram matrices, less one row and column, so the table is read no more often
+    than for a single model.
+    """
+    grams = fold_grams(spark, data_dir)
+    rows = []
+    for removed in [None, *FEATURES]:
+        left = {fold: M.without_feature(gram, removed) for fold, gram in grams.items()}
+        errors = M.ridge_grid_from_gram(left, [REG_PARAM])[0].fold_rmse
+        rows.append((removed or "none", sum(errors) / len(errors), errors))
+    return spark.createDataFrame(rows, "removed string, mean_rmse double, fold_rmse array<double>")
+
+
 def ridge_best_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the best penalty on all training rows and score the test rows."""
     best = M.best_point(ridge_grid(spark, data_dir)).value
@@ -177,6 +198,70 @@ def match_split_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return row_metrics.unionByName(match_metrics)
 
 
+def team_context_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ridge error with a player's own statistics, and with context.
+
+    Context is the team's mean and maximum of every feature and the player's rank
+    in the match. Whole matches go to one side, so no team straddles the split. A
+    player without a known team or match gets 0 for what is missing.
+    """
+    table, folder = players(spark, data_dir), output_folder(spark, "team_context")
+    team = team_features(table)
+    ranked = match_ranks(table, f"{folder}/ranks", keep=["groupId", *FEATURES, LABEL]).where(complete_row())
+    context = [c for c in [*team.columns, *ranked.columns] if c.endswith(("_mean", "_max", "_rank"))]
+    rows = ranked.join(team, ["matchId", "groupId"], "left").select(
+        split_side("matchId").alias("side"), *FEATURES, LABEL, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in context]
+    )
+    rows = written(rows, f"{folder}/rows")
+    training, test = rows.where("side = 'training'"), rows.where("side = 'test'")
+
+    def report(name: str, features: list[str]) -> DataFrame:
+        model = M.ridge_pipeline(REG_PARAM, features=features).fit(training)
+        error = ev.regression_metrics(M.predict(model, test, keep=[LABEL]))
+        return training.agg(F.count(F.lit(1)).alias("training_rows")).join(error).select(
+            F.lit(name).alias("feature_set"), F.lit(len(features)).alias("features"), "training_rows", F.col("rows").alias("test_rows"), "rmse", "r2"
+        )
+
+    return report("own", FEATURES).union(report("context", [*FEATURES, *context]))
+
+
+def labelled_players(new: DataFrame, results: DataFrame) -> DataFrame:
+    """New players whose team's result is known: Id, features and label, once per Id."""
+    labels = results.where(is_present(LABEL)).groupBy("groupId", "matchId").agg(F.max(LABEL).alias(LABEL))
+    typed = new.select("Id", "groupId", "matchId", *[F.col(c).cast("double").alias(c) for c in FEATURES])
+    known = typed.where(complete_row(FEATURES)).join(labels, ["groupId", "matchId"])
+    return known.groupBy("Id").agg(F.min(F.struct(*FEATURES, LABEL)).alias("row")).select("Id", "row.*")
+
+
+def refresh_with_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a refit with the newly labelled players beats the current model.
+
+    Both models are judged on old and on new test rows. The better one on the new
+    rows is chosen and saved for scoring; the current model stays on a tie.
+    """
+    folder, columns = output_folder(spark, "refresh"), [*FEATURES, LABEL]
+    new = with_split(labelled_players(scoring_players(spark, data_dir), read_table(spark, data_dir, "team_results")))
+    new = written(new.select("side", *columns), f"{folder}/new_rows")
+    old_training, new_training = train_rows(spark, data_dir).select(*columns), new.where("side = 'training'").select(*columns)
+    models = {
+        "current": ridge_model(spark, data_dir),
+        "refreshed": M.ridge_pipeline(REG_PARAM).fit(old_training.union(new_training)),
+    }
+    old_rows = old_training.count()
+    counts = {"current": old_rows, "refreshed": old_rows + new_training.count()}
+
+    def error(model: PipelineModel, rows: DataFrame) -> float | None:
+        return ev.regression_metrics(M.predict(model, rows, keep=[LABEL])).first()["rmse"]
+
+    old_test, new_test = test_rows(spark, data_dir), new.where("side = 'test'")
+    errors = {name: (error(model, old_test), error(model, new_test)) for name, model in models.items()}
+    better = errors["current"][1] is not None and errors["refreshed"][1] < errors["current"][1]
+    chosen = "refreshed" if better else "current"
+    models[chosen].write().save(f"{folder}/model")
+    rows = [(name, counts[name], *errors[name], name == chosen) for name in models]
+    return spark.createDataFrame(rows, "model string, training_rows long, old_rmse double, new_rmse double, chosen boolean")
+
+
 def train_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and evaluate the ridge model on a folder of training CSV files.
 
