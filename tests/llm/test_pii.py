@@ -72,6 +72,19 @@ def test_repeated_mentions_get_the_label_of_their_match(spark, weights):
     assert said(6) == [("phone", PHONE, True)]
 
 
+def test_further_mentions_are_found_in_a_large_corpus(spark):
+    """Thousands of short forms and unrelated numbers do not hide a repeated number."""
+    text = f"372 555 0950 or 372 555 0950, in full {PHONE}, 1-372-555-0950, 1/372/555/0950. Not 999 555 0950 or 13725550951. Short: 555 0950."
+    short = [f"+1 (372) 555-{i:04} or 372 555 {i:04}" for i in range(3_000)]
+    unrelated = [" ".join(f"order {10**10 + 977 * (50 * i + j)}," for j in range(50)) for i in range(400)]
+    addresses = [" ".join(f"192.168.{100 + j}.{100 + i % 100} 92.168.{100 + j}.{100 + i % 100}" for j in range(50)) for i in range(400)]
+    weights = fit_field(documents(spark, [text, *short, *unrelated, *addresses]))
+    [row] = find_personal_data(documents(spark, [text]), weights).collect()
+    assert [(s.kind, text[s.start : s.end]) for s in row.spans] == [
+        ("phone", said) for said in ("372 555 0950", "372 555 0950", PHONE, "1-372-555-0950", "1/372/555/0950", "555 0950")
+    ]
+
+
 def test_messages_agree_with_enumeration_on_a_tree():
     import itertools
 

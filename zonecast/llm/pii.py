@@ -4,8 +4,8 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers. The same
 number or mailbox often appears again in a form that no pattern accepts, such as a
 phone number without its plus sign. These further mentions and the pattern
 matches of a text form one field: neighbours in reading order are linked weakly,
-and repeated or similar mentions strongly, however far apart they are. Loopy
-message passing then settles on consistent labels.
+and further mentions strongly to equal or similar matches, however far apart they
+are. Loopy message passing then settles on consistent labels.
 """
 
 from __future__ import annotations
@@ -107,10 +107,12 @@ def open_mentions(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[in
 
 @dataclass(frozen=True)
 class FieldWeights:
-    """Log-potentials. ``prior[d]`` holds, for mentions with d digits (0: a
-    mailbox name, the last row: that many or more), none and the four kinds."""
+    """Log-potentials. ``prior[d]`` holds the four kinds for mentions with d digits
+    (0: a mailbox name, the last row: that many or more). No prior counts for less
+    than ``least``, so that one link to a match outweighs it in every corpus."""
 
     prior: np.ndarray
+    least: float = -1.5
     unseen: float = -5.0
     same: float = 9.0
     similar: float = 7.0
@@ -122,20 +124,21 @@ MOST_DIGITS = 20
 
 
 def fit_field(docs: DataFrame) -> FieldWeights:
-    """Learn how often mentions of each digit count are of each kind, over all texts."""
+    """Learn how often matches of each digit count are of each kind, over all texts.
+
+    Numbers that no pattern accepts say nothing here, as they may be of any kind or none.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
             for part in bounded_slices(batch, "text"):
                 for text in part.column("text").to_pylist():
-                    spans = pattern_spans(text or "")
-                    seen.update((_digits(kind, text[s:e]), kind + 1) for kind, s, e in spans)
-                    seen.update((min(len(key), MOST_DIGITS), 0) for _, _, key in open_mentions(text or "", spans) if key.isdigit())
+                    seen.update((_digits(kind, text[s:e]), kind) for kind, s, e in pattern_spans(text or ""))
         rows = [(d, label, n) for (d, label), n in seen.items()]
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], ["digits", "label", "n"])
 
-    table = np.ones((MOST_DIGITS + 1, len(KINDS) + 1))
+    table = np.ones((MOST_DIGITS + 1, len(KINDS)))
     counted = docs.select("text").mapInArrow(count, "digits long, label long, n long")
     for row in counted.groupBy("digits", "label").agg(F.sum("n").alias("n")).collect():
         table[row.digits, row.label] += row.n
@@ -146,31 +149,31 @@ def _digits(kind: int, mention: str) -> int:
     return 0 if kind == 0 else min(len(_key(kind, mention)), MOST_DIGITS)
 
 
-def _links(keys: list[str], weights: FieldWeights) -> list[tuple[int, int, float]]:
-    """Neighbours in reading order; each mention with the previous and the first of
-    its key; numbers with a longer or shorter form that ends alike."""
+def _links(keys: list[str], kinds: list[int | None], weights: FieldWeights) -> list[tuple[int, int, float]]:
+    """Neighbours in reading order; each open mention with one match of every kind
+    that has its key, and one that is a longer or shorter form and ends alike."""
     links = [(i, i + 1, weights.next) for i in range(len(keys) - 1)]
-    first: dict[str, int] = {}
-    last: dict[str, int] = {}
-    forms: dict[str, dict[str, int]] = {}
-    for i, key in enumerate(keys):
-        if key in last:
-            links.append((last[key], i, weights.same))
-            if first[key] != last[key]:
-                links.append((first[key], i, weights.same))
-        else:
-            first[key] = i
-            if key.isdigit():
-                forms.setdefault(key[-LEAST_DIGITS:], {})[key] = i
-        last[key] = i
+    same: dict[str, dict[int, int]] = {key: {} for key in keys}
+    similar: dict[str, dict[int, int]] = {key: {} for key in keys}
+    forms: dict[str, list[str]] = {}
+    for i, (key, kind) in enumerate(zip(keys, kinds)):
+        if kind is not None:
+            same[key].setdefault(kind, i)
+    for key in filter(str.isdigit, same):
+        forms.setdefault(key[-LEAST_DIGITS:], []).append(key)
     for alike in forms.values():
-        longest: list[str] = []
+        shorter: list[str] = []
         for key in sorted(alike, key=lambda k: k[::-1]):
-            while longest and not key.endswith(longest[-1]):
-                longest.pop()
-            if longest:
-                links.append((alike[longest[-1]], alike[key], weights.similar))
-            longest.append(key)
+            while shorter and not key.endswith(shorter[-1]):
+                shorter.pop()
+            for short in reversed(shorter):
+                similar[key] = same[short] | similar[key]
+                similar[short] = same[key] | similar[short]
+            shorter.append(key)
+    for i, (key, kind) in enumerate(zip(keys, kinds)):
+        if kind is None:
+            links += [(j, i, weights.same) for j in same[key].values()]
+            links += [(j, i, weights.similar) for other, j in similar[key].items() if other not in same[key]]
     return links
 
 
@@ -205,12 +208,13 @@ def personal_spans(text: str, weights: FieldWeights) -> list[tuple[int, int, int
         unary = np.empty((len(nodes), len(KINDS) + 1))
         for i, (_, _, key, kind) in enumerate(nodes):
             if kind is None:
-                unary[i] = weights.prior[min(len(key), MOST_DIGITS) if key.isdigit() else 0] + weights.unseen
+                prior = weights.prior[min(len(key), MOST_DIGITS) if key.isdigit() else 0]
                 unary[i, 0] = 0
+                unary[i, 1:] = np.maximum(prior, weights.least) + weights.unseen
             else:
                 unary[i] = -50.0
                 unary[i, kind + 1] = 0
-        labels = settle(unary, _links([n[2] for n in nodes], weights), weights.rounds)
+        labels = settle(unary, _links([n[2] for n in nodes], [n[3] for n in nodes], weights), weights.rounds)
         found += [(int(label) - 1, s, e, False) for label, (s, e, _, kind) in zip(labels, nodes) if kind is None and label]
     return sorted(found)
 
