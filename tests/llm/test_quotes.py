@@ -31,6 +31,36 @@ def test_nested_quotes_build_one_thread(spark):
     }
 
 
+def test_repeated_lines_do_not_hide_the_quoted_message(spark):
+    signature = "\n-- \nMara Kade, harbour office, second floor, open from nine to five"
+    quoted = lambda text: "\n> " + text.replace("\n", "\n> ")
+    rows = [
+        ("a", 1, "x", "Is the harbour open?" + signature),
+        ("b", 2, "x", "Yes."),
+        ("c", 3, "x", "Hello" + signature),
+        ("d", 4, "x", "Yes." + signature),
+        ("e", 5, "x", "Thanks" + quoted("Yes." + signature)),
+        ("f", 5, "x", "Yes." + signature),
+        ("g", 6, "x", "Fine\nB wrote:" + quoted("Thanks\nA wrote:" + quoted("Yes." + signature))),
+        ("h", 7, "x", "Only a part" + quoted("Is the harbour open?\n" + signature.splitlines()[-1])),
+        ("i", 8, "x", "Wrapped" + quoted("Hello -- Mara Kade, harbour office,\nsecond floor, open from nine to five")),
+    ]
+    parents = {r.message_id: r.parent_id for r in linked(spark, rows)}
+    assert parents == {"a": None, "b": None, "c": None, "d": None, "e": "d", "f": None, "g": "e", "h": "a", "i": "c"}
+
+
+def test_frequent_passage_over_many_ranges(spark):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    rows = [(f"m{i:04}", i, "x", "Yes." if i % 2 else "Noted\n> Yes.") for i in range(3_000)]
+    try:
+        parents = {r.message_id: r.parent_id for r in linked(spark, rows)}
+    finally:
+        spark.conf.set(merging, before)
+    assert parents == {f"m{i:04}": f"m{i - 1:04}" if i and i % 2 == 0 else None for i in range(3_000)}
+
+
 def test_long_thread_and_shared_first_line(spark):
     rows = [("m000", 0, None, "hello")] + [(f"m{i:03}", i, None, f"answer {i}\n> " + (f"answer {i - 1}" if i > 1 else "hello")) for i in range(1, 70)]
     rows += [(f"n{i:03}", 100 + i, None, "hello") for i in range(20)]
