@@ -54,6 +54,20 @@ def test_few_rows(spark):
     assert searched(spark, [(0, [1.0, 0.0], 0), (1, [0.0, 1.0], 0)], probes=4) == {0: [1]}
 
 
+@pytest.mark.parametrize("block_rows", [20_000, 2])
+def test_small_tables_give_all_candidates(spark, block_rows):
+    rows = table(6)[:6]
+    assert searched(spark, rows, block_rows=block_rows) == brute_force(rows, lambda i: i % 5 == 0, 5)
+    assert searched(spark, rows[:4], block_rows=block_rows) == brute_force(rows[:4], lambda i: i % 5 == 0, 5)
+
+
+def test_outliers_find_neighbours_in_a_tight_cluster(spark):
+    rng = np.random.default_rng(1)
+    vectors = np.concatenate([rng.normal(size=(4, 24)), rng.normal(size=24) + rng.normal(scale=0.001, size=(60, 24))])
+    rows = [(5 * i if i < 4 else 5 * i + 1, v.tolist(), 0) for i, v in enumerate(vectors)]
+    assert {q: len(near) for q, near in searched(spark, rows).items()} == {0: 5, 5: 5, 10: 5, 15: 5}
+
+
 def test_rotation_keeps_angles():
     vectors = np.random.default_rng(1).normal(size=(6, 10))
     turned = pseudo_rotation(vectors, 2)

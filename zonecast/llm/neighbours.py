@@ -3,9 +3,10 @@
 Each table rotates the unit vectors with a fast pseudo-rotation (three rounds of
 random signs and a Hadamard transform) and files a vector under its nearest
 signed axis. A query looks into the buckets of its nearest axes in every table,
-and the candidates found there are ranked by their exact cosine. Equal vectors
-are filed once, however many rows share them, and large buckets are cut into
-blocks that are searched apart.
+and the candidates found there are ranked by their exact cosine. A query whose
+buckets hold too few candidates is compared with all vectors. Equal vectors are
+filed once, however many rows share them, and large buckets are cut into blocks
+that are searched apart.
 """
 
 from __future__ import annotations
@@ -84,7 +85,8 @@ def _filed(rows: DataFrame, size: int, tables: int, probes: int, kept: list[str]
 def nearest_neighbours(
     vectors: DataFrame, queries: Column, k: int = 5, tables: int = TABLES, probes: int = PROBES, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """The ``k`` nearest rows found for every row that meets ``queries``.
+    """The ``k`` nearest rows found for every row that meets ``queries``, or all
+    other rows if there are fewer.
 
     ``vectors`` has vec_id and embedding. Returns query_id, rank (from 1), vec_id
     and score, the cosine in double precision; ties go to the smaller vec_id and a
@@ -146,9 +148,25 @@ def nearest_neighbours(
             "score": pa.array(np.concatenate(found_scores) if found_scores else np.zeros(0)),
         })
 
-    keys = ["table_no", "axis", "filed_block", "asked_block"]
-    found = looked.groupBy(*keys).cogroup(filed.groupBy(*keys)).applyInArrow(compare, "asked_id long, ids array<long>, score double")
-    found = found.groupBy("asked_id", "ids").agg(F.max("score").alias("score")).select("asked_id", F.explode("ids").alias("vec_id"), "score")
+    def nearest(looked: DataFrame, filed: DataFrame, keys: list[str]) -> DataFrame:
+        found = looked.groupBy(*keys).cogroup(filed.groupBy(*keys)).applyInArrow(compare, "asked_id long, ids array<long>, score double")
+        found = found.groupBy("asked_id", "ids").agg(F.max("score").alias("score"))
+        place = F.row_number().over(Window.partitionBy("asked_id").orderBy(F.desc("score"), F.col("ids")[0]))
+        return found.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+    nearest(looked, filed, ["table_no", "axis", "filed_block", "asked_block"]).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    enough = found.groupBy("asked_id").agg(F.sum(F.size("ids")).alias("rows")).where(F.col("rows") > k)
+    asked.join(enough, asked["first_id"] == enough["asked_id"], "left_anti").write.parquet(f"{folder}/short")
+    short = spark.read.parquet(f"{folder}/short")
+    if missing := short.count():
+        filed_blocks, asked_blocks = 1 + distinct.count() // block_rows, 1 + missing // block_rows
+        looked = short.withColumn("asked_block", block(asked_blocks, "asked")).withColumn("filed_block", every(filed_blocks))
+        filed = distinct.withColumn("filed_block", block(filed_blocks, "filed")).withColumn("asked_block", every(asked_blocks))
+        known = found.join(short, found["asked_id"] == short["first_id"], "left_anti")
+        found = known.unionByName(nearest(looked, filed, ["filed_block", "asked_block"]))
+
+    found = found.select("asked_id", F.explode("ids").alias("vec_id"), "score")
     order = [F.desc("score"), F.asc("vec_id")]
     best = found.withColumn("place", F.row_number().over(Window.partitionBy("asked_id").orderBy(*order))).where(F.col("place") <= k + 1)
     pairs = asking.join(best, asking["first_id"] == best["asked_id"]).where("vec_id != query_id")
