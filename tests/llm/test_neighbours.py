@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from zonecast.llm.neighbours import nearest_neighbours, pseudo_rotation
+from zonecast.llm.neighbours import bucket_blocks, nearest_neighbours, pseudo_rotation
 
 SCHEMA = "vec_id long, embedding array<float>, rank int"
 
@@ -68,6 +68,13 @@ def test_outliers_find_neighbours_in_a_tight_cluster(spark):
     assert {q: len(near) for q, near in searched(spark, rows).items()} == {0: 5, 5: 5, 10: 5, 15: 5}
 
 
+def test_a_full_bucket_is_cut_by_its_own_count(spark):
+    filed = spark.range(1_100).selectExpr("0 AS table_no", "IF(id < 1000, 3, id % 10 + 10) AS axis")
+    looked = spark.range(250).selectExpr("0 AS table_no", "IF(id < 210, 3, id % 20) AS axis")
+    found = {r.axis: (r.filed_blocks, r.asked_blocks) for r in bucket_blocks(filed, looked, 100).collect()}
+    assert found == {3: (11, 3), **{axis: (1, 1) for axis in range(10, 20)}}
+
+
 def test_rotation_keeps_angles():
     vectors = np.random.default_rng(1).normal(size=(6, 10))
     turned = pseudo_rotation(vectors, 2)

@@ -66,7 +66,7 @@ def _usable(embedding: Column) -> Column:
 
 def _filed(rows: DataFrame, size: int, tables: int, probes: int, kept: list[str]) -> DataFrame:
     """One row per table and axis under which each vector is filed or looked for."""
-    schema = f"table_no int, axis int, {', '.join(f'{c} {rows.schema[c].dataType.simpleString()}' for c in kept)}"
+    schema = ", ".join(["table_no int", "axis int", *[f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,7 +79,20 @@ def _filed(rows: DataFrame, size: int, tables: int, probes: int, kept: list[str]
                 fixed = [pa.array(np.full(axes.size, table, np.int32)), pa.array(axes.ravel().astype(np.int32))]
                 yield pa.RecordBatch.from_arrays([*fixed, *[batch.column(c).take(row) for c in kept]], ["table_no", "axis", *kept])
 
-    return rows.select(*kept).mapInArrow(run, schema)
+    return rows.select(*dict.fromkeys([*kept, "embedding"])).mapInArrow(run, schema)
+
+
+def bucket_blocks(filed: DataFrame, looked: DataFrame, block_rows: int) -> DataFrame:
+    """Into how many blocks each bucket's vectors and queries are cut, by its own counts.
+
+    Both tables have table_no and axis. Buckets without vectors or queries are left out.
+    """
+    bucket = ["table_no", "axis"]
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*bucket).agg((1 + F.floor(F.count(F.lit(1)) / block_rows)).cast("int").alias(name))
+
+    return blocks(filed, "filed_blocks").join(blocks(looked, "asked_blocks"), bucket)
 
 
 def nearest_neighbours(
@@ -113,20 +126,21 @@ def nearest_neighbours(
     asking = spark.read.parquet(f"{folder}/queries")
     asked = asking.select("first_id").distinct().join(distinct, "first_id").select("first_id", "embedding")
 
-    axes = 2 << max(0, (size - 1).bit_length())
-    filed_blocks = 1 + distinct.count() // (axes * block_rows)
-    asked_blocks = 1 + asked.count() * probes // (axes * block_rows)
-
-    def block(count: int, salt: str) -> Column:
-        return F.pmod(F.xxhash64("first_id", F.lit(salt)), F.lit(count)).cast("int")
+    def block(count: Column, salt: str) -> Column:
+        return F.pmod(F.xxhash64("first_id", F.lit(salt)), count).cast("int")
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
 
-    filed = _filed(distinct, size, tables, 1, ["first_id", "ids", "embedding"])
+    blocks = bucket_blocks(_filed(distinct, size, tables, 1, []), _filed(asked, size, tables, probes, []), block_rows)
+    blocks.write.parquet(f"{folder}/blocks")
+    blocks = F.broadcast(spark.read.parquet(f"{folder}/blocks"))
+    filed_blocks, asked_blocks = F.col("filed_blocks"), F.col("asked_blocks")
+    filed = _filed(distinct, size, tables, 1, ["first_id", "ids", "embedding"]).join(blocks, ["table_no", "axis"])
     filed = filed.withColumn("filed_block", block(filed_blocks, "filed")).withColumn("asked_block", every(asked_blocks))
-    looked = _filed(asked, size, tables, probes, ["first_id", "embedding"])
+    looked = _filed(asked, size, tables, probes, ["first_id", "embedding"]).join(blocks, ["table_no", "axis"])
     looked = looked.withColumn("asked_block", block(asked_blocks, "asked")).withColumn("filed_block", every(filed_blocks))
+    filed, looked = filed.drop("filed_blocks", "asked_blocks"), looked.drop("filed_blocks", "asked_blocks")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found_queries, found_rows, found_scores = [], [], []
@@ -160,7 +174,7 @@ def nearest_neighbours(
     asked.join(enough, asked["first_id"] == enough["asked_id"], "left_anti").write.parquet(f"{folder}/short")
     short = spark.read.parquet(f"{folder}/short")
     if missing := short.count():
-        filed_blocks, asked_blocks = 1 + distinct.count() // block_rows, 1 + missing // block_rows
+        filed_blocks, asked_blocks = F.lit(1 + distinct.count() // block_rows), F.lit(1 + missing // block_rows)
         looked = short.withColumn("asked_block", block(asked_blocks, "asked")).withColumn("filed_block", every(filed_blocks))
         filed = distinct.withColumn("filed_block", block(filed_blocks, "filed")).withColumn("asked_block", every(asked_blocks))
         known = found.join(short, found["asked_id"] == short["first_id"], "left_anti")
