@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.llm.bytepairs import decode_documents, encode_documents
 from zonecast.llm.exact_dedup import exact_groups
 from zonecast.llm.language import fit_languages, identify_languages
 from zonecast.llm.mixing import mix_sources
 from zonecast.llm.neighbours import nearest_neighbours
 from zonecast.llm.packing import pack_documents
+from zonecast.llm.phrases import collocations
 from zonecast.llm.pii import KINDS, find_personal_data, fit_field
 from zonecast.llm.quality import fit_quality, score_quality
 from zonecast.llm.repeats import remove_repeats
@@ -93,3 +95,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document under the multilingual vocabulary, and what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    rows = decode_documents(encode_documents(documents(spark, data_dir), ranks), ranks)
+    return rows.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand strongest phrases of two or three words in each language."""
+    return collocations(documents(spark, data_dir))
