@@ -11,6 +11,7 @@ count of a frequent phrase, and leaves few rows for the rollup.
 
 from __future__ import annotations
 
+import zlib
 from functools import reduce
 
 import numpy as np
@@ -23,7 +24,8 @@ from zonecast.llm.texts import map_texts, utf8
 from zonecast.session import run_folder
 
 UNKNOWN = "und"
-BATCH_TEXT = 16 << 20
+BATCH_TEXT = 4 << 20
+SLOTS = 16
 SCORE_UNIT = 1_000_000
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _KIND = np.zeros(256, np.uint8)
@@ -31,17 +33,19 @@ _KIND[list(b" \t")] = 1
 _KIND[list(_BREAKS)] = 2
 
 
-def count_windows(texts: list[bytes], longest: int) -> tuple[list[pa.Array], np.ndarray]:
-    """Distinct windows of some texts, one column of words per place, and their counts.
+def count_windows(texts: list[bytes], longest: int) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """Distinct windows of some texts: first word, slot, and all that follows.
 
-    Windows come sorted, which compresses well. Padding is an empty string.
+    A row holds the windows that share the first word and a slot, which is a hash of
+    the second word, so a frequent first word is spread over several rows. Each line
+    of the last column names the lead words (empty where padded) and the count.
     """
     data = np.frombuffer(b"\n".join(texts).lower(), np.uint8)
     kind = _KIND[data]
     edges = np.flatnonzero(np.diff(np.r_[True, kind != 0, True]))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return [pa.array([], pa.string())] * longest, np.zeros(0, np.int64)
+        return pa.array([], pa.string()), np.zeros(0, np.int64), pa.array([], pa.string())
     piece = np.cumsum(kind == 2, dtype=np.int32)[starts]
     offsets = np.r_[0, np.cumsum(ends - starts)].astype(np.int64)
     words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[kind == 0])])
@@ -60,29 +64,39 @@ def count_windows(texts: list[bytes], longest: int) -> tuple[list[pa.Array], np.
             codes = len(distinct)
         code, codes = code * (len(order) + 1) + column, codes * (len(order) + 1)
     _, first, counts = np.unique(code, return_index=True, return_counts=True)
+    lead = lead[:, first]
     spelled = pa.concat_arrays([pa.array([""], pa.large_string()), coded.dictionary.take(pa.array(order))])
-    return [spelled.take(pa.array(column[first])).cast(pa.string()) for column in lead], counts
+    slot_of = np.array([zlib.crc32(w) % SLOTS for w in spelled.cast(pa.large_binary()).to_numpy(zero_copy_only=False)])
+    slot = slot_of[lead[1]]
+    by_row = np.lexsort((slot, lead[0]))
+    lead, slot, counts = lead[:, by_row], slot[by_row], counts[by_row]
+    begins = np.flatnonzero(np.r_[True, (lead[0, 1:] != lead[0, :-1]) | (slot[1:] != slot[:-1])])
+    lines = pc.binary_join_element_wise(*[spelled.take(pa.array(c)) for c in lead[1:]], pa.array(counts).cast(pa.large_string()), pa.scalar(" ", pa.large_string()))
+    grouped = pa.LargeListArray.from_arrays(pa.array(np.r_[begins, len(counts)]), lines)
+    return spelled.take(pa.array(lead[0, begins])).cast(pa.string()), slot[begins], pc.binary_join(grouped, pa.scalar("\n", pa.large_string())).cast(pa.string())
 
 
 def longest_windows(docs: DataFrame, longest: int) -> DataFrame:
-    """Windows of all texts by language, counted per batch: lang, w1 to wN and n."""
-    names = [f"w{i + 1}" for i in range(longest)]
+    """Windows of all texts by language, counted per batch: lang, w1 to wN and n.
+
+    Windows that share their first two words meet in one task.
+    """
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
-        langs = pc.fill_null(part.column("lang"), UNKNOWN)
-        texts, coded = utf8(part.column("text")), langs.dictionary_encode()
-        columns: list[list[pa.Array]] = [[] for _ in range(longest + 2)]
-        for i, lang in enumerate(coded.dictionary.to_pylist()):
-            chosen = np.flatnonzero(coded.indices.to_numpy() == i)
-            words, counts = count_windows([texts[row] for row in chosen.tolist()], longest)
-            for column, values in zip(columns, [pa.array([lang] * len(counts), pa.string()), *words, pa.array(counts, pa.int64())]):
-                column.append(values)
-        kinds = [pa.string()] * (longest + 1) + [pa.int64()]
-        joined = [pa.concat_arrays(c) if c else pa.array([], kind) for c, kind in zip(columns, kinds)]
-        return pa.RecordBatch.from_arrays(joined, ["lang", *names, "n"])
-
-    schema = ", ".join(["lang string", *[f"{name} string" for name in names], "n long"])
-    return map_texts(docs.select(F.col("lang").cast("string").alias("lang"), "text"), work, schema, BATCH_TEXT)
+        langs = pc.fill_null(part.column("lang"), UNKNOWN).dictionary_encode()
+        texts, kinds = utf8(part.column("text")), langs.indices.to_numpy()
+        batches = []
+        for i, lang in enumerate(langs.dictionary.to_pylist()):
+            words, slots, leads = count_windows([texts[row] for row in np.flatnonzero(kinds == i).tolist()], longest)
+            batches.append(pa.record_batch([pa.array([lang] * len(words), pa.string()), words, pa.array(slots, pa.int32()), leads], names))
+        return pa.concat_batches(batches)
+
+    names = ["lang", "w1", "slot", "leads"]
+    docs = docs.select(F.col("lang").cast("string").alias("lang"), "text")
+    packed = map_texts(docs, work, "lang string, w1 string, slot int, leads string", BATCH_TEXT).repartition("lang", "w1", "slot")
+    window = packed.select("lang", "w1", "slot", F.explode(F.split("leads", "\n")).alias("lead")).withColumn("lead", F.split("lead", " "))
+    words = [F.col("lead")[i].alias(f"w{i + 2}") for i in range(longest - 1)]
+    return window.select("lang", "w1", "slot", *words, F.col("lead")[longest - 1].cast("long").alias("n"))
 
 
 def _joined(words: Column) -> Column:
@@ -96,13 +110,13 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     word occurrences of the language, however few they are.
     """
     names = [f"w{i + 1}" for i in range(longest)]
-    windows = longest_windows(docs, longest)
-    # Rows that share two words meet in one task, so counting longer windows moves nothing again.
-    counted = windows.repartition("lang", *names[:2]).groupBy("lang", *names).agg(F.sum("n").alias("n"))
-    for size in range(2, longest + 1):
-        counted = counted.withColumn(f"n{size}", F.sum("n").over(Window.partitionBy("lang", *names[:size])))
-    kept = [F.col("w1"), *[F.when(F.col(f"n{size}") >= least, F.col(f"w{size}")).otherwise("").alias(f"w{size}") for size in range(2, longest + 1)]]
-    frequent = counted.select("lang", *kept, "n").groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    place = ["lang", "w1", "slot"]
+    counted = longest_windows(docs, longest).groupBy(*place, *names[1:]).agg(F.sum("n").alias("n"))
+    for size in range(2, longest):
+        counted = counted.withColumn(f"n{size}", F.sum("n").over(Window.partitionBy(*place, *names[1:size])))
+    counted = counted.withColumn(f"n{longest}", F.col("n"))
+    kept = [F.when(F.col(f"n{size}") >= least, F.col(f"w{size}")).otherwise("").alias(f"w{size}") for size in range(2, longest + 1)]
+    frequent = counted.select("lang", "w1", *kept, "n").groupBy("lang", *names).agg(F.sum("n").alias("n"))
 
     rolled = frequent.rollup("lang", *names).agg(F.sum("n").alias("count"), F.grouping_id().alias("summed"))
     sizes = reduce(lambda c, size: c.when(F.col("summed") == (1 << longest - size) - 1, size), range(1, longest + 1), F.when(F.col("summed") == (1 << longest) - 1, 0))
