@@ -1,32 +1,33 @@
 """Key-based merge of arriving player lines into a player table.
 
-The table is a Parquet folder partitioned by a hash bucket of ``Id``. A merge
-reads only the buckets its incoming Ids hash to (partition pruning), decides
-per Id which version wins, and rewrites just those buckets with dynamic
-partition overwrite. Each row carries the arrival version of the line it came
-from (received_at, upload_id, line_no); rows of the original table have none.
-An incoming line replaces a player's rows only when its version is higher,
-so applying the same or an older batch again changes nothing: merges are
-idempotent and independent of arrival order.
-
-Merged buckets are written to one staging folder first and replace the live ones
-from there. A merge that stops halfway is finished by ``recover``, which a job
-calls when it opens an existing table.
+The table is a Parquet folder partitioned by a hash bucket of ``Id``. A merge reads
+only the buckets its incoming Ids hash to (partition pruning), decides per Id which
+version wins, and writes just those buckets. Each row carries the arrival version of
+the line it came from (received_at, upload_id, line_no); rows of the original table
+have none. An incoming line replaces a player's rows only when its version is higher,
+so applying the same or an older batch again changes nothing: merges are idempotent
+and independent of arrival order.
+
+Every bucket has two sides. A merge writes the side that is not in use and then
+switches to it with one small file, the manifest. The manifest has two sides as well.
+So a merge that stops at any moment leaves the table as it was before, and the next
+one simply starts over.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.schema import TRAINING_COLUMNS
 
 VERSION = "_version"
 BUCKET = "bucket"
+SIDE = "side"
+VERSION_TYPE = "struct<received_at:timestamp,upload_id:bigint,line_no:bigint>"
 
 
-def bucket_of(key: str, buckets: int):
+def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
@@ -46,14 +47,17 @@ def latest_per_player(incoming: DataFrame) -> DataFrame:
 
 
 class PlayerTable:
-    """A bucketed Parquet player table that supports idempotent merges."""
+    """A bucketed Parquet player table that supports idempotent merges.
+
+    One writer at a time. A reader sees the table as it was when ``read`` was called,
+    as long as no more than one merge starts before it is done.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int, files_per_bucket: int = 1):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.buckets = buckets
         self.files_per_bucket = files_per_bucket
-        self.staging = f"{path.rstrip('/')}-staging"
 
     @classmethod
     def create(
@@ -65,73 +69,68 @@ class PlayerTable:
         spreads one bucket's rewrite over that many tasks and files, for
         buckets too large for one task.
         """
-        version_type = "struct<received_at:timestamp,upload_id:bigint,line_no:bigint>"
-        rows = players.select(*TRAINING_COLUMNS).distinct().withColumn(VERSION, F.lit(None).cast(version_type))
+        rows = players.select(*TRAINING_COLUMNS).distinct().withColumn(VERSION, F.lit(None).cast(VERSION_TYPE))
         table = cls(spark, path, buckets, files_per_bucket)
-        table._write(rows.withColumn(BUCKET, bucket_of("Id", buckets)), "errorifexists")
+        rows = table._by_bucket(rows.withColumn(BUCKET, bucket_of("Id", buckets))).withColumn(SIDE, F.lit(0))
+        table._write(rows, "errorifexists")
+        table._switch(0, dict.fromkeys(range(buckets), 0))
         return table
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        """Write rows bucket by bucket: one shuffle on the bucket (and a file
-        slot within it), and only the buckets present are replaced."""
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """One shuffle on the bucket and the file within it; an Id is never split."""
+        file = F.pmod(F.xxhash64(F.col("Id"), F.lit("file")), F.lit(self.files_per_bucket))
+        rows = rows.withColumn("_file", file)
         if self.files_per_bucket > 1:
-            slot = F.pmod(F.xxhash64(F.col("Id"), F.lit("file")), F.lit(self.files_per_bucket))
-            rows = rows.repartition(self.buckets * self.files_per_bucket, F.col(BUCKET), slot)
-        else:
-            rows = rows.repartition(BUCKET)
-        (
-            rows.write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+            return rows.repartition(self.buckets * self.files_per_bucket, BUCKET, "_file")
+        return rows.repartition(BUCKET)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Write rows; only the sides of buckets that occur among them are replaced."""
+        rows.drop("_file").write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(SIDE, BUCKET).parquet(f"{self.path}/rows")
+
+    def _switch(self, merge: int, sides: dict[int, int]) -> None:
+        """Make these sides the live ones. A single file holds all of them, so it takes effect as a whole."""
+        listed = self.spark.createDataFrame([(merge, bucket, side) for bucket, side in sides.items()], "merge long, bucket int, side int")
+        listed.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/manifest/side={merge % 2}")
+
+    def _live(self) -> tuple[int, dict[int, int]]:
+        """Number of the last finished merge and the live side of every bucket."""
+        listed = self.spark.read.schema("merge long, bucket int, side int").option("recursiveFileLookup", "true").parquet(f"{self.path}/manifest")
+        rows = listed.collect()
+        last = max(r["merge"] for r in rows)
+        return last, {r["bucket"]: r["side"] for r in rows if r["merge"] == last}
+
+    def _rows(self, sides: dict[int, int]) -> DataFrame:
+        """Rows of the given sides; partition pruning leaves out all other files."""
+        chosen = F.lit(False)
+        for side in (0, 1):
+            chosen = chosen | ((F.col(SIDE) == side) & F.col(BUCKET).isin([b for b, s in sides.items() if s == side]))
+        return self.spark.read.parquet(f"{self.path}/rows").where(chosen)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self._rows(self._live()[1]).drop(SIDE)
 
     def read_training_columns(self) -> DataFrame:
         return self.read().select(*TRAINING_COLUMNS)
 
     def merge(self, incoming: DataFrame) -> None:
-        """Merge typed incoming lines (29 columns plus arrival keys)."""
+        """Merge typed incoming lines (29 columns plus arrival keys).
+
+        The touched buckets and the new lines meet in one shuffle, which also
+        arranges the rows for writing.
+        """
         winners = latest_per_player(incoming).withColumn(BUCKET, bucket_of("Id", self.buckets)).persist()
         touched = [r[BUCKET] for r in winners.select(BUCKET).distinct().collect()]
-        if not touched:
-            winners.unpersist()
-            return
-        current = self.read().where(F.col(BUCKET).isin(touched))
-        offered = winners.select("Id", F.col(VERSION).alias("_offer"))
-        kept = (
-            current.join(offered, "Id", "left")
-            .where(F.col("_offer").isNull() | (F.col(VERSION) >= F.col("_offer")))
-            .drop("_offer")
-        )
-        held = current.groupBy("Id").agg(F.max(VERSION).alias("_held"))
-        added = (
-            winners.join(held, "Id", "left")
-            .where(F.col("_held").isNull() | (F.col(VERSION) > F.col("_held")))
-            .drop("_held")
-        )
-        columns = TRAINING_COLUMNS + [VERSION, BUCKET]
-        self._mark("writing")
-        kept.select(*columns).unionByName(added.select(*columns)).write.mode("overwrite").parquet(f"{self.staging}/rows")
-        self._mark("ready")
-        self._publish()
+        if touched:
+            last, live = self._live()
+            current = self._rows({b: live[b] for b in touched}).drop(SIDE).withColumn("_new", F.lit(False))
+            both = self._by_bucket(current.unionByName(winners.withColumn("_new", F.lit(True))))
+            player = Window.partitionBy(BUCKET, "_file", "Id") if self.files_per_bucket > 1 else Window.partitionBy(BUCKET, "Id")
+            held = F.max(F.when(~F.col("_new"), F.col(VERSION))).over(player)
+            offered = F.max(F.when(F.col("_new"), F.col(VERSION))).over(player)
+            replaced = F.coalesce(offered > held, offered.isNotNull())
+            rows = both.withColumn("_replaced", replaced).where(F.col("_new") == F.col("_replaced")).drop("_new", "_replaced")
+            turned = {b: 1 - live[b] for b in touched}
+            self._write(rows.withColumn(SIDE, F.col(BUCKET).isin([b for b in touched if turned[b]]).cast("int")), "overwrite")
+            self._switch(last + 1, live | turned)
         winners.unpersist()
-
-    def _mark(self, state: str) -> None:
-        self.spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").parquet(f"{self.staging}/state")
-
-    def _publish(self) -> None:
-        """Replace the live buckets by the staged ones; doing it again changes nothing."""
-        self._write(self.spark.read.parquet(f"{self.staging}/rows"), "overwrite")
-
-    def recover(self) -> PlayerTable:
-        """Finish the last merge, in case it stopped while it replaced live buckets."""
-        try:
-            state = self.spark.read.parquet(f"{self.staging}/state").first()
-        except AnalysisException:  # no merge yet, or none that reached the live buckets
-            return self
-        if state and state["state"] == "ready":
-            self._publish()
-        return self
