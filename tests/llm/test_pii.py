@@ -5,11 +5,12 @@ All addresses and numbers here are made up for the tests.
 
 import random
 import re
+import time
 
 import pytest
 
 from tests.llm.tables import documents
-from zonecast.llm.pii import find_personal_data, fit_field, pattern_spans, settle
+from zonecast.llm.pii import find_personal_data, fit_field, open_mentions, pattern_spans, settle
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -45,6 +46,17 @@ def test_patterns_match_plain_search_on_random_text():
         assert pattern_spans(text) == plain_spans(text), text
 
 
+@pytest.mark.parametrize("text", [
+    "3" * 1_000_000, "a" * 1_000_000 + " " + "b" * 300_000 + "@", "1." * 300_000, "a@" * 300_000, "+1 " * 300_000, "+1" + " " * 500_000,
+    ("7" * 999 + ".") * 1_000, "1 2-" * 200_000,
+])
+def test_long_runs_take_no_longer_than_other_text(text):
+    start = time.process_time()
+    pattern_spans(text)
+    open_mentions(text, [(3, 0, 1)])
+    assert time.process_time() - start < 10
+
+
 @pytest.fixture(scope="module")
 def weights(spark):
     return fit_field(documents(spark, [f"call {PHONE} or {MAIL}", f"card {CARD}", "number 123456789012", None] * 3))

@@ -11,6 +11,7 @@ are. Loopy message passing then settles on consistent labels.
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,8 +26,9 @@ from zonecast.llm.texts import bounded_slices, map_texts
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _EMAIL = re.compile(_LOCAL + r"+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_LOCAL_END = re.compile(_LOCAL + r"*\Z")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_LOCAL_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
+# A match can only start where a run of digits does; trying every digit of a long run takes too long.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -45,7 +47,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         start, window = at, LOCAL_WINDOW
         while True:
             low = max(done, at - window)
-            start = _LOCAL_END.search(text[low:at]).start() + low if low < at else at
+            start = low + len(text[low:at].rstrip(_LOCAL_CHARACTERS))
             if start > low or low == done:
                 break
             window *= 4
