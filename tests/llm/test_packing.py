@@ -22,9 +22,7 @@ def tokenizer_path():
 
 
 def plain_ids(path, text):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    return [*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def test_word_by_word_encoding_equals_whole_texts(tokenizer_path):

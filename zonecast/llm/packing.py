@@ -61,7 +61,8 @@ class TokenEncoder:
 
     Byte-level vocabularies always start a new piece at a space before a visible
     character. For them every such word is encoded once and remembered, by ranks
-    unless it is very long; other vocabularies encode whole texts.
+    unless it is very long. Texts that spell out a special token, and all texts of
+    other vocabularies, are encoded as a whole.
     """
 
     _loose = re.compile(r" (?=\s|\Z)")
@@ -72,7 +73,6 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         spec = json.loads(tokenizer_json)
         pre = spec.get("pre_tokenizer") or {}
         vocabulary = self.tokenizer.get_vocab()
@@ -85,8 +85,8 @@ class TokenEncoder:
             and not spec.get("normalizer") and all(t["special"] for t in spec.get("added_tokens") or [])
             and np.count_nonzero(self.sizes == 1) >= 256
         )
-        special = {t["content"] for t in spec.get("added_tokens") or []}
-        self.ranked = ranked_encoding(spec["model"], special) if self.by_word else None
+        self.special = {t["content"] for t in spec.get("added_tokens") or []}
+        self.ranked = ranked_encoding(spec["model"], self.special) if self.by_word else None
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
@@ -107,7 +107,7 @@ class TokenEncoder:
         self.known.update(zip(words, (joined[a:b] for a, b in zip([0, *cuts], cuts))))
 
     def __call__(self, text: str) -> bytes:
-        if not self.by_word:
+        if not self.by_word or any(token in text for token in self.special):
             return self._encode(text).tobytes()
         if "\0" in text or self._loose.search(text):
             first, *words = self._word.split(text)
