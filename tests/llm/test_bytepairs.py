@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.tables import documents
 from zonecast.llm import jobs
-from zonecast.llm.bytepairs import PairMerger, code_point_classes, decode_documents, encode_batch, encode_documents, read_ranks
+from zonecast.llm.bytepairs import PairMerger, code_point_classes, decode_documents, encode_batch, encode_documents, parse_ranks
 
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Made-up texts with every kind of piece end.
@@ -26,6 +26,11 @@ def ranks_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def read_ranks(path):
+    with open(path, "rb") as file:
+        return parse_ranks(file.read())
+
+
 @pytest.fixture(scope="module")
 def plain(ranks_path):
     return tiktoken.Encoding("plain", pat_str=PIECES, mergeable_ranks=read_ranks(ranks_path), special_tokens={})

@@ -23,8 +23,8 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from zonecast.llm.texts import bounded_slices, utf8
 
-BATCH_TEXT = 4 << 20
-CACHED_BYTES = 64 << 20
+BATCH_TEXT = 1 << 20
+CACHED_BYTES = 48 << 20
 LONG_PIECE = 64
 
 # Classes of code points; the letters of contractions have classes of their own.
@@ -169,12 +169,28 @@ def piece_starts(points: np.ndarray, text_starts: np.ndarray, classes: np.ndarra
     return np.flatnonzero(starts[step, states])
 
 
-class PairMerger:
-    """Ids of byte strings by ranked pair merging, and the bytes of ids."""
+class TokenBytes:
+    """The bytes of every token of a vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
         self.size = max(ranks.values(), default=0) + 1
+        self.lengths = np.zeros(self.size, np.int64)
+        for token, rank in ranks.items():
+            self.lengths[rank] = len(token)
+        self.places = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(sorted(ranks, key=ranks.__getitem__)), np.uint8)
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray, size: int) -> bytes:
+        """The bytes of tokens that lie at the given offsets of ``size`` bytes."""
+        return self.bytes[np.repeat(self.places[ids] - offsets, self.lengths[ids]) + np.arange(size)].tobytes()
+
+
+class PairMerger(TokenBytes):
+    """Ids of byte strings by ranked pair merging."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__(ranks)
+        self.ranks = ranks
         self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
         pairs = {}
         for token, rank in ranks.items():
@@ -184,11 +200,6 @@ class PairMerger:
                     pairs[left * self.size + right] = rank
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
-        self.lengths = np.zeros(self.size, np.int64)
-        for token, rank in ranks.items():
-            self.lengths[rank] = len(token)
-        self.places = np.cumsum(self.lengths) - self.lengths
-        self.bytes = np.frombuffer(b"".join(sorted(ranks, key=ranks.__getitem__)), np.uint8)
         self.known: dict[bytes, bytes] = {}
         self.held = 0
 
@@ -269,22 +280,16 @@ class PairMerger:
         self.known.update(found)
         return [self.known[p] for p in pieces]
 
-    def decode(self, ids: np.ndarray, offsets: np.ndarray, size: int) -> bytes:
-        """The bytes of tokens that lie at the given offsets of ``size`` bytes."""
-        lengths = self.lengths[ids]
-        return self.bytes[np.repeat(self.places[ids] - offsets, lengths) + np.arange(size)].tobytes()
 
-
-def read_ranks(path: str) -> dict[bytes, int]:
-    """A vocabulary file with a base64 token and its rank on every line."""
-    with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+def parse_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """A vocabulary with a base64 token and its rank on every line."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
 
 
 @lru_cache(maxsize=1)
-def _merger(ranks: bytes) -> PairMerger:
+def _merger(vocabulary: bytes) -> PairMerger:
     """One merger for all tasks of a Python worker, so that its pieces stay known."""
-    return PairMerger({base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())})
+    return PairMerger(parse_ranks(vocabulary))
 
 
 def _binary(parts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -298,7 +303,7 @@ def encode_batch(texts: list[bytes], merger: PairMerger, classes: np.ndarray) ->
     """Ids and byte offsets of all tokens of some UTF-8 texts, and each text's token count."""
     joined = b"".join(texts)
     points = np.frombuffer(joined.decode().encode("utf-32-le"), "<u4")
-    width = 1 + (points >= 0x80) + (points >= 0x800).astype(np.int8) + (points >= 0x10000)
+    width = np.int8(1) + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)
     places = np.cumsum(width, dtype=np.int64) - width
     sizes = np.array([len(t) for t in texts], np.int64)
     begins = np.cumsum(sizes) - sizes
@@ -350,19 +355,19 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     with open(ranks_path, "rb") as file:
         ranks = encoded.sparkSession.sparkContext.broadcast(file.read())
 
-    def decode(merger: PairMerger, ids: bytes | None, offsets: bytes | None) -> bytes:
+    def decode(known: TokenBytes, ids: bytes | None, offsets: bytes | None) -> bytes:
         if not ids:
             return b""
         tokens, places = np.frombuffer(ids, "<u4"), np.frombuffer(offsets, "<u4").astype(np.int64)
         places = places - places[0]
-        return merger.decode(tokens, places, int(places[-1] + merger.lengths[tokens[-1]]))
+        return known.decode(tokens, places, int(places[-1] + known.lengths[tokens[-1]]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = _merger(ranks.value)
+        known = TokenBytes(parse_ranks(ranks.value))
         for batch in batches:
             for part in bounded_slices(batch, "ids", BATCH_TEXT):
                 pairs = zip(part.column("ids").to_pylist(), part.column("offsets").to_pylist())
-                decoded = pa.array([decode(merger, *pair) for pair in pairs], pa.binary())
+                decoded = pa.array([decode(known, *pair) for pair in pairs], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
