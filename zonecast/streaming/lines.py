@@ -21,6 +21,8 @@ from zonecast.sources.lines import drop_carriage_return, incoming_player_lines,
 
 LINE_SCHEMA = "upload_id bigint, shard string, line_no bigint, received_at timestamp, line string"
 
+KEY_PARTS = 64
+
 
 def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """A stream of landed line files, oldest first, a few files per micro-batch."""
@@ -46,21 +48,41 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def _known_keys(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Keys that earlier batches wrote for the shards of this one.
+
+    Keys lie in parts by shard. Only the parts of this batch's shards are opened, and
+    there the file statistics leave out other shards, however long the stream has run.
+    """
+    found = batch.select("shard", F.pmod(F.xxhash64("shard"), F.lit(KEY_PARTS)).alias("part")).distinct().collect()
+    if not found:
+        return batch.select("shard", "line_no")
+    shards, parts = [r["shard"] for r in found], {r["part"] for r in found}
+    keys = batch.sparkSession.read.option("basePath", folder).parquet(*[f"{folder}/part={p}" for p in sorted(parts)])
+    return keys.where(F.col("shard").isin(shards) & (F.col("batch") < batch_id)).select("shard", "line_no")
+
+
 def _append_new_lines(stream: DataFrame, output: str, checkpoint: str, build) -> StreamingQuery:
     """Write ``build(new lines)`` for the lines first seen in each micro-batch.
 
-    A batch is reduced to one row per line with its earliest arrival, and lines
-    that earlier batches wrote are left out by their keys, so no text is kept as
-    streaming state. Each batch overwrites its own folder, so a replayed batch
+    A batch is reduced to one row per line with its earliest arrival. Copies carry
+    the same text, so the text is part of the key and Spark can aggregate by hash.
+    Lines that earlier batches wrote are left out by their keys, so no text is kept
+    as streaming state. Each batch overwrites its own folders, so a replayed batch
     replaces its earlier attempt.
     """
+    folder = f"{output.rstrip('/')}-keys"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.groupBy("shard", "line_no").agg(F.min("received_at").alias("received_at"), F.min("line").alias("line"))
-        if batch_id:
-            known = batch.sparkSession.read.parquet(output).where(F.col("batch") < batch_id)
-            new = new.join(known.select("shard", "line_no"), ["shard", "line_no"], "left_anti")
-        build(new).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        new = batch.groupBy("shard", "line_no", "line").agg(F.min("received_at").alias("received_at")).persist()
+        fresh = new.join(_known_keys(new, folder, batch_id), ["shard", "line_no"], "left_anti") if batch_id else new
+        build(fresh).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        keys = fresh.select("shard", "line_no", F.pmod(F.xxhash64("shard"), F.lit(KEY_PARTS)).cast("int").alias("part"))
+        if not batch_id:  # every part exists from the start, with an empty key
+            keys = keys.unionByName(batch.sparkSession.range(KEY_PARTS).selectExpr("CAST(NULL AS string) AS shard", "CAST(NULL AS bigint) AS line_no", "CAST(id AS int) AS part"))
+        keys = keys.withColumn("batch", F.lit(batch_id)).repartition("part").sortWithinPartitions("part", "shard")
+        keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "batch").parquet(folder)
+        new.unpersist()
 
     return _run(_data_lines(stream).writeStream.foreachBatch(write_batch), checkpoint)
 
