@@ -13,11 +13,12 @@ fold, which is what matters at scale.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -107,10 +108,6 @@ def forest_pipeline(
     return Pipeline(stages=[assembler(list(features), handle_invalid="keep"), forest])
 
 
-def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    return pipeline.fit(train)
-
-
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Append the model's prediction; the assembled vector is dropped."""
     out = model.transform(df).drop("features")
@@ -190,27 +187,36 @@ def gram_by_group(
 ) -> dict:
     """Per-group Gram matrices of z = [1, x_1 - s_1, .., x_p - s_p, y - s_y] in one pass.
 
-    Returns {group value: (p+2)x(p+2) numpy array}. Only the upper triangle
-    is aggregated (a hash aggregate with a map-side partial step). Shifting
-    the columns by their means first keeps the sums free of cancellation,
-    however many rows are summed; ridge weights do not depend on the shift.
+    Returns {group value: (p+2)x(p+2) numpy array}, for groups as few as folds or
+    game modes. Every task multiplies its rows batch by batch and hands on one matrix
+    per group; Spark adds these up element by element. Shifting the columns by their
+    means first keeps the sums free of cancellation, however many rows are summed;
+    ridge weights do not depend on the shift.
     """
     names = [*features, label]
-    shift = np.zeros(len(names)) if shift is None else shift
-    cols = [F.lit(1.0)] + [F.col(c).cast("double") - F.lit(float(shift[i])) for i, c in enumerate(names)]
-    k = len(cols)
-    aggs = []
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.sum(cols[i] * cols[j]).alias(f"g_{i}_{j}"))
-    out = {}
-    for row in df.groupBy(group).agg(*aggs).collect():
-        g = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                g[i, j] = g[j, i] = row[f"g_{i}_{j}"]
-        out[row[group]] = g
-    return out
+    shift = np.zeros(len(names)) if shift is None else np.asarray(shift, float)
+    size = len(names) + 1
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict = {}
+        for batch in batches:
+            values = [batch.column(i + 1).to_numpy(zero_copy_only=False) - shift[i] for i in range(len(names))]
+            rows = np.column_stack([np.ones(batch.num_rows), *values])
+            coded = batch.column(0).dictionary_encode()
+            for i, value in enumerate(coded.dictionary.to_pylist()):
+                part = rows[coded.indices.to_numpy(zero_copy_only=False) == i]
+                sums[value] = sums.get(value, 0.0) + part.T @ part
+        for value, matrix in sums.items():
+            cells = pa.array(matrix.ravel())
+            yield pa.RecordBatch.from_arrays([pa.array([value] * len(cells), kind), pa.array(range(len(cells)), pa.int32()), cells], ["value", "cell", "total"])
+
+    kind = {"int": pa.int32(), "bigint": pa.int64()}.get(dict(df.dtypes)[group], pa.string())
+    rows = df.where(F.col(group).isNotNull()).select(group, *[F.col(c).cast("double").alias(c) for c in names])
+    found = rows.mapInArrow(multiply, f"value {dict(df.dtypes)[group]}, cell int, total double")
+    grams: dict = {}
+    for row in found.groupBy("value", "cell").agg(F.sum("total").alias("total")).collect():
+        grams.setdefault(row["value"], np.zeros(size * size))[row["cell"]] = row["total"]
+    return {value: gram.reshape(size, size) for value, gram in grams.items()}
 
 
 def without_feature(gram: np.ndarray, removed: str | None, features: Sequence[str] = FEATURES) -> np.ndarray:

@@ -3,9 +3,11 @@ importances, the three-model comparison and the exact best single split."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +40,15 @@ class Search:
 
 def _search(spark: SparkSession, data_dir: str, kind: str) -> Search:
     if kind == "tree":
-        make, values = (lambda d: M.tree_pipeline(int(d), TREE_BINS, SEED)), TREE_DEPTHS
+        make = lambda depth: M.tree_pipeline(int(depth), TREE_BINS, SEED)
+        validate = lambda train: cross_validate_depths(train, make, TREE_DEPTHS)
     else:
-        make, values = (lambda b: M.forest_pipeline(FOREST_TREES, FOREST_DEPTH, int(b), SEED)), FOREST_BINS
+        make = lambda bins: M.forest_pipeline(FOREST_TREES, FOREST_DEPTH, int(bins), SEED)
+        validate = lambda train: M.cross_validate(train, make, FOREST_BINS, "fold", NUM_FOLDS, parallelism=SEARCH_PARALLELISM)
 
     def build():
         with kept_training_rows(spark, data_dir) as train:
-            points = M.cross_validate(train, make, values, "fold", NUM_FOLDS, parallelism=SEARCH_PARALLELISM)
+            points = validate(train)
             best = M.best_point(points).value
             model = make(best).fit(train)
         path = output_folder(spark, f"{kind}_model")
@@ -54,6 +58,49 @@ def _search(spark: SparkSession, data_dir: str, kind: str) -> Search:
     return remembered(spark, data_dir, (kind, "search"), build)
 
 
+def cut_predictions(nodes: dict, depths: list[int]) -> list[tuple]:
+    """What each leaf would predict in a tree grown to each of ``depths`` only.
+
+    ``nodes`` are the saved nodes by id. Leaves are numbered from left to right, as
+    the fitted tree numbers them. A leaf's ancestor at a smaller depth is the leaf
+    that the smaller tree has in its place.
+    """
+    rows, stack = [], [(0, [])]
+    while stack:
+        node, above = stack.pop()
+        seen = [*above, float(nodes[node]["prediction"])]
+        if nodes[node]["leftChild"] < 0:
+            rows.append((float(len(rows)), *[seen[min(depth, len(above))] for depth in depths]))
+        else:
+            stack += [(nodes[node]["rightChild"], seen), (nodes[node]["leftChild"], seen)]
+    return rows
+
+
+def cross_validate_depths(train: DataFrame, make: Callable[[float], Pipeline], depths: list[int]) -> list[M.GridPoint]:
+    """Mean k-fold RMSE of each tree depth, from one fit per fold.
+
+    A shallower tree is the top of a deeper one, so the deepest is fitted and read at
+    every depth.
+    """
+    spark = train.sparkSession
+    names = [f"p{depth}" for depth in depths]
+
+    def errors(fold: int) -> list[float]:
+        model = make(max(depths)).fit(train.where(F.col("fold") != fold))
+        path = output_folder(spark, "tree_fold")
+        model.write().save(path)
+        nodes = {r["id"]: r for r in _saved_nodes(spark, model, path).collect()}
+        cuts = spark.createDataFrame(cut_predictions(nodes, depths), ", ".join(f"{c} double" for c in ["leaf", *names]))
+        model.stages[-1].set(model.stages[-1].leafCol, "leaf")
+        held_out = model.transform(train.where(F.col("fold") == fold)).select(LABEL, "leaf").join(F.broadcast(cuts), "leaf")
+        row = held_out.agg(*[F.sqrt(F.avg((F.col(LABEL) - F.col(c)) ** 2)).alias(c) for c in names]).first()
+        return [float(row[c]) if row[c] is not None else float("nan") for c in names]
+
+    with ThreadPoolExecutor(max_workers=SEARCH_PARALLELISM) as pool:
+        folds = list(pool.map(errors, range(NUM_FOLDS)))
+    return [M.GridPoint(depth, [fold[i] for fold in folds]) for i, depth in enumerate(depths)]
+
+
 def tree_search(spark: SparkSession, data_dir: str) -> Search:
     """Depth search for the regression tree; the refit best model is saved."""
     return _search(spark, data_dir, "tree")
