@@ -52,3 +52,17 @@ def test_refit_reports_both_models_and_chooses_one(spark, small_dir):
     rows = {r.model: r for r in ridge.refresh_with_results(spark, small_dir).collect()}
     assert rows["current"].training_rows == ridge.train_rows(spark, small_dir).count() < rows["refreshed"].training_rows
     assert rows["refreshed"].chosen == (rows["refreshed"].new_rmse < rows["current"].new_rmse) != rows["current"].chosen
+
+
+def test_mode_models_equal_separate_fits(spark, small_dir):
+    rows = {r["mode"]: r for r in ridge.mode_models(spark, small_dir).collect()}
+    whole = ridge.ridge_holdout_metrics(spark, small_dir).first()
+    assert rows["all"].test_rows == whole.rows and rows["all"].shared_rmse == pytest.approx(whole.rmse, rel=1e-9)
+    assert {m: (r.test_rows, pytest.approx(r.shared_rmse, rel=1e-9)) for m, r in rows.items() if m != "all"} == {
+        r["mode"]: (r.rows, r.rmse) for r in ridge.per_mode_holdout_metrics(spark, small_dir).collect()
+    }
+    mode = F.lower(F.trim("matchType")) == "squad-fpp"
+    training, test = (side(spark, small_dir).where(mode).select(*FEATURES, LABEL) for side in (ridge.train_rows, ridge.test_rows))
+    scored = ridge.M.ridge_pipeline(ridge.REG_PARAM).fit(training).transform(test)
+    error = scored.agg(F.sqrt(F.avg((F.col(LABEL) - F.col("Prediction_WP")) ** 2))).first()[0]
+    assert rows["squad-fpp"].own_rmse == pytest.approx(error, rel=1e-7) and rows["squad-fpp"].training_rows == training.count()

@@ -20,6 +20,7 @@ from zonecast.sources.tables import drop_view, read_csv_typed, read_table, regis
 # Ridge penalty of the main fit, and the penalties searched by cross-validation.
 REG_PARAM = 0.15
 RIDGE_GRID = [0.0, 0.01, 0.15, 1.0]
+MODE_MODELS = "mode string, training_rows long, test_rows long, shared_rmse double, own_rmse double"
 
 
 def ridge_model(spark: SparkSession, data_dir: str, reg_param: float = REG_PARAM) -> PipelineModel:
@@ -157,6 +158,32 @@ def per_mode_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mode_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ridge error per game mode, of the shared model and of the mode's own.
+
+    Fits and errors come from one Gram matrix per mode and side, so the table is read
+    twice, however many modes there are. The row 'all' scores every test row with its
+    own mode's model. A mode without training rows keeps the shared model.
+    """
+    rows = with_mode(split_rows(spark, data_dir).select("side", "matchType", *FEATURES, LABEL), modes(spark, data_dir))
+    sides = rows.select(F.concat("side", F.lit(":"), "mode").alias("part"), *FEATURES, LABEL)
+    grams = M.gram_by_group(sides, "part", shift=M.column_means(rows))
+    training, test = ({part.partition(":")[2]: g for part, g in grams.items() if part.startswith(side)} for side in ("training:", "test:"))
+    if not training:
+        return spark.createDataFrame([], MODE_MODELS)
+    shared = M.ridge_from_gram(sum(training.values()), REG_PARAM)
+    table, totals = [], [0.0, 0.0, 0.0]
+    for mode, gram in sorted(test.items()):
+        own = M.ridge_from_gram(training[mode], REG_PARAM) if mode in training else shared
+        errors, count = [M.sse_from_gram(gram, *model) for model in (shared, own)], gram[0, 0]
+        table.append((mode, int(training[mode][0, 0]) if mode in training else 0, int(count), *[float((e / count) ** 0.5) for e in errors]))
+        totals = [a + b for a, b in zip(totals, [count, *errors])]
+    if table:
+        every = int(sum(g[0, 0] for g in training.values()))
+        table.append(("all", every, int(totals[0]), *[float((e / totals[0]) ** 0.5) for e in totals[1:]]))
+    return spark.createDataFrame(table, MODE_MODELS)
+
+
 def scored_group_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the ridge scores of each held-out team disagree."""
     preds = holdout_predictions(spark, data_dir, keep=["groupId", "matchId", LABEL])
