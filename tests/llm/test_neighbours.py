@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from zonecast.llm.neighbours import bucket_blocks, nearest_neighbours, pseudo_rotation
+from zonecast.llm.neighbours import PROBES, TABLES, bucket_blocks, key_axes, nearest_keys, nearest_neighbours, pseudo_rotation
 
 SCHEMA = "vec_id long, embedding array<float>, rank int"
 
@@ -69,13 +69,37 @@ def test_outliers_find_neighbours_in_a_tight_cluster(spark):
 
 
 def test_a_full_bucket_is_cut_by_its_own_count(spark):
-    filed = spark.range(1_100).selectExpr("0 AS table_no", "IF(id < 1000, 3, id % 10 + 10) AS axis")
-    looked = spark.range(250).selectExpr("0 AS table_no", "IF(id < 210, 3, id % 20) AS axis")
-    found = {r.axis: (r.filed_blocks, r.asked_blocks) for r in bucket_blocks(filed, looked, 100).collect()}
-    assert found == {3: (11, 3), **{axis: (1, 1) for axis in range(10, 20)}}
+    filed = spark.range(1_100).selectExpr("0 AS table_no", "IF(id < 1000, 3, id % 10 + 10) AS bucket")
+    looked = spark.range(250).selectExpr("0 AS table_no", "IF(id < 210, 3, id % 20) AS bucket")
+    found = {r.bucket: (r.filed_blocks, r.asked_blocks) for r in bucket_blocks(filed, looked, 100).collect()}
+    assert found == {3: (11, 3), **{bucket: (1, 1) for bucket in range(10, 20)}}
 
 
 def test_rotation_keeps_angles():
     vectors = np.random.default_rng(1).normal(size=(6, 10))
     turned = pseudo_rotation(vectors, 2)
     assert turned.shape == (6, 16) and np.allclose(turned @ turned.T, vectors @ vectors.T)
+
+
+def test_the_share_of_compared_pairs_falls_as_tables_grow():
+    """Unrelated vectors of 64 dimensions, the hardest case, with 300 queries."""
+    vectors = np.random.default_rng(4).normal(size=(48_000, 64))
+    vectors /= np.sqrt((vectors**2).sum(1))[:, None]
+    shares = []
+    for count in (2_000, 12_000, 48_000):
+        rows, axes = vectors[:count], key_axes(count, 64)
+        scores = rows[:300] @ rows.T
+        np.fill_diagonal(scores, -2)
+        met = np.zeros(scores.shape, bool)
+        for table in range(TABLES):
+            filed = nearest_keys(rows, table, axes, 1)[:, 0]
+            looked = nearest_keys(rows[:300], table, axes, PROBES * (1 if len(axes) == 1 else 4))
+            for query, keys in enumerate(looked):
+                met[query] |= np.isin(filed, keys)
+        assert np.take_along_axis(met, np.argpartition(-scores, 5, 1)[:, :5], 1).mean() >= 0.92
+        shares.append(met.mean())
+    assert shares[0] > 1.5 * shares[1] > 2 * shares[2]
+
+
+def test_keys_tell_more_axes_apart_in_larger_tables():
+    assert [key_axes(n, 64) for n in (0, 2_000, 12_000, 400_000, 10**9)] == [[64], [64], [64, 4], [64, 16], [64, 64, 16]]

@@ -1,12 +1,14 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
-Each table rotates the unit vectors with a fast pseudo-rotation (three rounds of
-random signs and a Hadamard transform) and files a vector under its nearest
-signed axis. A query looks into the buckets of its nearest axes in every table,
-and the candidates found there are ranked by their exact cosine. A query whose
-buckets hold too few candidates is compared with all vectors. Equal vectors are
-filed once, however many rows share them, and large buckets are cut into blocks
-that are searched apart.
+A fast pseudo-rotation (three rounds of random signs and a Hadamard transform) turns
+a unit vector, and its nearest signed axis is a hash. Each table joins the axes of
+several rotations into one key. The more vectors there are, the more axes the keys
+tell apart, so the share of all pairs that is compared falls as a table grows. A
+query looks into its nearest buckets in every table, those that lose least against
+its best key, and the candidates found there are ranked by their exact cosine. A
+query whose buckets hold too few candidates is compared with all vectors. Equal
+vectors are filed once, however many rows share them, and large buckets are cut into
+blocks that are searched apart.
 """
 
 from __future__ import annotations
@@ -20,9 +22,11 @@ from pyspark.sql import functions as F
 
 from zonecast.session import run_folder
 
-TABLES = 5
+TABLES = 8
 PROBES = 16
+ROWS_PER_AXIS = 750
 BLOCK_ROWS = 20_000
+HASHED_ROWS = 1_000
 SEED = 42
 
 
@@ -43,11 +47,38 @@ def pseudo_rotation(vectors: np.ndarray, table: int, seed: int = SEED) -> np.nda
     return out
 
 
-def nearest_axes(rotated: np.ndarray, count: int) -> np.ndarray:
-    """Numbers of the ``count`` nearest signed axes of each row, in no order."""
-    sides = np.concatenate([rotated, -rotated], 1)
-    count = min(count, sides.shape[1])
-    return np.argpartition(-sides, count - 1, 1)[:, :count]
+def key_axes(rows: int, size: int) -> list[int]:
+    """How many axes each rotation of a key has, for a table of ``rows`` vectors.
+
+    The first rotation has all ``size`` axes. The others add as many in product as the
+    square root of the rows asks for; nearer neighbours in larger tables make up for it.
+    """
+    axes, wanted = [size], int((rows / ROWS_PER_AXIS) ** 0.5)
+    while wanted > 1:
+        axes.append(min(size, 1 << wanted.bit_length() - 1))
+        wanted //= size
+    return axes
+
+
+def nearest_keys(vectors: np.ndarray, table: int, axes: list[int], count: int) -> np.ndarray:
+    """The ``count`` nearest keys of each row in a table, in no order.
+
+    A key numbers one signed axis of every rotation. Its distance is how much shorter
+    the vector is along these axes than along its nearest ones.
+    """
+    keys, lost = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
+    for number, width in enumerate(axes):
+        turned = pseudo_rotation(vectors, table * 16 + number)[:, :width]
+        along = np.concatenate([turned, -turned], 1)
+        best = min(count, along.shape[1])
+        near = np.argpartition(-along, best - 1, 1)[:, :best]
+        loss = along.max(1, keepdims=True) - np.take_along_axis(along, near, 1)
+        keys = (keys[:, :, None] * along.shape[1] + near[:, None, :]).reshape(len(vectors), -1)
+        lost = (lost[:, :, None] + loss[:, None, :]).reshape(len(vectors), -1)
+        if keys.shape[1] > count:
+            kept = np.argpartition(lost, count - 1, 1)[:, :count]
+            keys, lost = np.take_along_axis(keys, kept, 1), np.take_along_axis(lost, kept, 1)
+    return keys
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
@@ -64,20 +95,20 @@ def _usable(embedding: Column) -> Column:
     return embedding.isNotNull() & finite & F.exists(embedding, lambda x: x != 0)
 
 
-def _filed(rows: DataFrame, size: int, tables: int, probes: int, kept: list[str]) -> DataFrame:
-    """One row per table and axis under which each vector is filed or looked for."""
-    schema = ", ".join(["table_no int", "axis int", *[f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept]])
+def _filed(rows: DataFrame, size: int, tables: int, axes: list[int], probes: int, kept: list[str]) -> DataFrame:
+    """One row per table and bucket in which each vector is filed or looked for."""
+    schema = ", ".join(["table_no int", "bucket long", *[f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            vectors = _unit(_matrix(batch.column("embedding"), size))
-            for table in range(tables):
-                axes = nearest_axes(pseudo_rotation(vectors, table), probes)
-                row = pa.array(np.repeat(np.arange(len(vectors)), axes.shape[1]))
-                fixed = [pa.array(np.full(axes.size, table, np.int32)), pa.array(axes.ravel().astype(np.int32))]
-                yield pa.RecordBatch.from_arrays([*fixed, *[batch.column(c).take(row) for c in kept]], ["table_no", "axis", *kept])
+            for start in range(0, batch.num_rows, HASHED_ROWS):
+                part = batch.slice(start, HASHED_ROWS)
+                vectors = _unit(_matrix(part.column("embedding"), size))
+                for table in range(tables):
+                    keys = nearest_keys(vectors, table, axes, probes)
+                    row = pa.array(np.repeat(np.arange(len(vectors)), keys.shape[1]))
+                    fixed = [pa.array(np.full(keys.size, table, np.int32)), pa.array(keys.ravel())]
+                    yield pa.RecordBatch.from_arrays([*fixed, *[part.column(c).take(row) for c in kept]], ["table_no", "bucket", *kept])
 
     return rows.select(*dict.fromkeys([*kept, "embedding"])).mapInArrow(run, schema)
 
@@ -85,9 +116,9 @@ def _filed(rows: DataFrame, size: int, tables: int, probes: int, kept: list[str]
 def bucket_blocks(filed: DataFrame, looked: DataFrame, block_rows: int) -> DataFrame:
     """Into how many blocks each bucket's vectors and queries are cut, by its own counts.
 
-    Both tables have table_no and axis. Buckets without vectors or queries are left out.
+    Both tables have table_no and bucket. Buckets without vectors or queries are left out.
     """
-    bucket = ["table_no", "axis"]
+    bucket = ["table_no", "bucket"]
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*bucket).agg((1 + F.floor(F.count(F.lit(1)) / block_rows)).cast("int").alias(name))
@@ -101,7 +132,8 @@ def nearest_neighbours(
     """The ``k`` nearest rows found for every row that meets ``queries``, or all
     other rows if there are fewer.
 
-    ``vectors`` has vec_id and embedding. Returns query_id, rank (from 1), vec_id
+    ``probes`` is the number of buckets that a query looks into in each table, four
+    times as many if keys join several rotations. ``vectors`` has vec_id and embedding. Returns query_id, rank (from 1), vec_id
     and score, the cosine in double precision; ties go to the smaller vec_id and a
     row is never its own neighbour. Rows without a vec_id, and vectors that are
     null, zero, not finite, or of another length than most, take no part. A row
@@ -132,13 +164,15 @@ def nearest_neighbours(
     def every(count: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), count - 1))
 
-    blocks = bucket_blocks(_filed(distinct, size, tables, 1, []), _filed(asked, size, tables, probes, []), block_rows)
+    axes = key_axes(distinct.count(), 1 << max(0, size - 1).bit_length())
+    probes = probes if len(axes) == 1 else 4 * probes
+    blocks = bucket_blocks(_filed(distinct, size, tables, axes, 1, []), _filed(asked, size, tables, axes, probes, []), block_rows)
     blocks.write.parquet(f"{folder}/blocks")
-    blocks = F.broadcast(spark.read.parquet(f"{folder}/blocks"))
+    blocks = spark.read.parquet(f"{folder}/blocks")
     filed_blocks, asked_blocks = F.col("filed_blocks"), F.col("asked_blocks")
-    filed = _filed(distinct, size, tables, 1, ["first_id", "ids", "embedding"]).join(blocks, ["table_no", "axis"])
+    filed = _filed(distinct, size, tables, axes, 1, ["first_id", "ids", "embedding"]).join(blocks, ["table_no", "bucket"])
     filed = filed.withColumn("filed_block", block(filed_blocks, "filed")).withColumn("asked_block", every(asked_blocks))
-    looked = _filed(asked, size, tables, probes, ["first_id", "embedding"]).join(blocks, ["table_no", "axis"])
+    looked = _filed(asked, size, tables, axes, probes, ["first_id", "embedding"]).join(blocks, ["table_no", "bucket"])
     looked = looked.withColumn("asked_block", block(asked_blocks, "asked")).withColumn("filed_block", every(filed_blocks))
     filed, looked = filed.drop("filed_blocks", "asked_blocks"), looked.drop("filed_blocks", "asked_blocks")
 
@@ -168,7 +202,7 @@ def nearest_neighbours(
         place = F.row_number().over(Window.partitionBy("asked_id").orderBy(F.desc("score"), F.col("ids")[0]))
         return found.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
 
-    nearest(looked, filed, ["table_no", "axis", "filed_block", "asked_block"]).write.parquet(f"{folder}/found")
+    nearest(looked, filed, ["table_no", "bucket", "filed_block", "asked_block"]).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     enough = found.groupBy("asked_id").agg(F.sum(F.size("ids")).alias("rows")).where(F.col("rows") > k)
     asked.join(enough, asked["first_id"] == enough["asked_id"], "left_anti").write.parquet(f"{folder}/short")
