@@ -57,6 +57,27 @@ def test_links_find_every_close_pair(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 3}
 
 
+def test_crowds_are_connected_without_all_pairs(spark):
+    """Every list counts as crowded, then a cluster of 7,000 fingerprints and one apart."""
+    random.seed(3)
+    values = {random.getrandbits(63) for _ in range(12)}
+    for v in list(values):
+        for k in (1, 2, 3, 3, 4, 5):
+            values.add(v ^ sum(1 << b for b in random.sample(range(63), k)))
+    want = plain_components(sorted(values), lambda a, b: (a ^ b).bit_count() <= 3)
+    links = fingerprint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), crowd=1)
+    assert all(0 < (r.a ^ r.b).bit_count() <= 3 for r in links.collect())
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert {v: found.get(v, v) for v in values} == want
+
+    center = random.getrandbits(63)
+    near = {center ^ sum(1 << b for b in random.sample(range(14), random.randrange(15))) for _ in range(20_000)}
+    links = fingerprint_links(spark.createDataFrame([(v,) for v in near] + [(~center,)], "fingerprint long"), crowd=500).distinct()
+    links = spark.createDataFrame(links.collect(), links.schema)
+    assert len(near) > 7_000
+    assert connected_components(links).agg({"component": "max", "node": "count"}).first()[:] == (min(near), len(near) - 1)
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}

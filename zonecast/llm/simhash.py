@@ -1,10 +1,15 @@
-"""SimHash near-duplicates with a byte-position inverted index.
-
-A fingerprint has eight bytes. Two fingerprints that differ in at most three
-bits share at least five bytes in place. The index therefore lists every
-fingerprint under each choice of five byte positions; fingerprints that meet in
-a list have reached the guaranteed number of matches and are verified bit by
-bit. Equal fingerprints are merged first, so copies never form pairs.
+"""SimHash near-duplicates with a byte-position inverted index and count filtering.
+
+A fingerprint has eight bytes. Two fingerprints that differ in at most three bits
+share at least five bytes in place. The index lists every fingerprint under each
+choice of four byte positions. Such a pair meets in at least five lists, so the lists
+in which two fingerprints meet are tallied, pairs that reach this number are kept,
+and these are verified bit by bit. Equal fingerprints are merged first, so copies
+never form pairs.
+
+Where very many different fingerprints share a list, they are not paired. Each is
+filed under the values one bit away, and looked for under those two bits away; all
+that meet at a value are linked to one of them.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.components import connected_components
@@ -22,6 +27,7 @@ from zonecast.llm.texts import map_texts, utf8
 from zonecast.session import run_folder
 
 SEED = 42
+CROWD = 2_000
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
@@ -56,29 +62,65 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), work, "doc_id long, fingerprint long")
 
 
-def _masks(distance: int) -> list[int]:
-    """Signed 64-bit masks of every choice of bytes that a linked pair must share."""
-    found = []
-    for chosen in combinations(range(8), 8 - distance):
-        mask = sum(0xFF << 8 * i for i in chosen)
-        found.append(mask - (1 << 64) if mask >> 63 else mask)
-    return found
+def _signed(value: int) -> int:
+    return value - (1 << 64) if value >> 63 else value
+
+
+def _masks(positions: int) -> list[int]:
+    """Signed 64-bit masks of every choice of that many byte positions."""
+    return [_signed(sum(0xFF << 8 * i for i in chosen)) for chosen in combinations(range(8), positions)]
+
+
+def _flips(most: int) -> list[int]:
+    """Signed 64-bit values with at most ``most`` bits set."""
+    return [_signed(sum(1 << i for i in chosen)) for size in range(most + 1) for chosen in combinations(range(64), size)]
+
+
+def _differ(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
 
+def _crowd_links(prints: DataFrame, distance: int) -> DataFrame:
+    """Links that connect all given fingerprints within ``distance`` bits, but not each pair.
 
-def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
-    """Pairs of different fingerprints that differ in at most ``distance`` bits."""
-    if not 0 < distance < 8:
-        raise ValueError("distance must be 1 to 7 bits")
-    masks = F.array(*[F.lit(m) for m in _masks(distance)])
-    listed = prints.select("fingerprint", F.posexplode(masks).alias("slot", "mask")).select(
+    Two that are so close meet at a value no more than half the distance, rounded
+    down, from one and half of it, rounded up, from the other. All that meet at a value
+    are linked to the smallest on the nearer side, which is within the distance of each.
+    """
+
+    def around(most: int, name: str) -> DataFrame:
+        flips = F.explode(F.array(*[F.lit(f) for f in _flips(most)])).alias("flip")
+        return prints.select(F.col("fingerprint").alias(name), flips).select(F.col(name).bitwiseXOR(F.col("flip")).alias("value"), name)
+
+    owners = around(distance // 2, "b").groupBy("value").agg(F.min("b").alias("b"))
+    return around(distance - distance // 2, "a").join(owners, "value").where("a != b").select("a", "b").distinct()
+
+
+def fingerprint_links(prints: DataFrame, distance: int = 3, crowd: int = CROWD) -> DataFrame:
+    """Pairs of different fingerprints that differ in at most ``distance`` bits.
+
+    Every such pair is connected by the links. Where more than ``crowd`` fingerprints
+    share a list, this may be over others instead of directly.
+    """
+    if not 0 < distance < 7:
+        raise ValueError("distance must be 1 to 6 bits")
+    least = 8 - distance
+    masks = F.array(*[F.lit(m) for m in _masks(least - 1)])
+    entries = prints.select("fingerprint", F.posexplode(masks).alias("slot", "mask")).select(
         "slot", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("shared"), "fingerprint"
     )
-    a, b = listed.alias("a"), listed.alias("b")
-    near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= distance
-    same = (F.col("a.slot") == F.col("b.slot")) & (F.col("a.shared") == F.col("b.shared"))
-    return a.join(b, same & (F.col("a.fingerprint") < F.col("b.fingerprint")) & near).select(
-        F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")
-    )
+    folder = run_folder(prints.sparkSession, "fingerprint-lists")
+    sizes = entries.groupBy("slot", "shared").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    entries.join(sizes, ["slot", "shared"]).write.parquet(folder)
+    lists = prints.sparkSession.read.parquet(folder)
+
+    short = lists.where(F.col("size") <= crowd)
+    a, b = (short.select("slot", "shared", F.col("fingerprint").alias(name)) for name in "ab")
+    tally = a.join(b, ["slot", "shared"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("lists"))
+    crowded = lists.where(F.col("size") > crowd).select("fingerprint").distinct()
+    close = tally.where((F.col("lists") >= least) & (_differ("a", "b") <= distance)).select("a", "b")
+    # A pair that shares a crowded list lacks it in its tally, but both are in the crowd.
+    return close if crowded.isEmpty() else close.unionByName(_crowd_links(crowded, distance))
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
