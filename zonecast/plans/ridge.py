@@ -298,12 +298,13 @@ def train_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """
     drop_view(spark, MODELLING_VIEW)
     text = StructType([StructField(name, StringType()) for name, _ in TRAINING_FIELDS])
-    raw = read_csv_typed(spark, folder, text).withColumn("_file", F.input_file_name())
-    typed = raw.select("_file", *[(F.col(c) if kind == "string" else parse_double(c)).alias(c) for c, kind in TRAINING_FIELDS])
-    register_view(modelling_view(typed.select(*[c for c, _ in TRAINING_FIELDS])), MODELLING_VIEW)
+    raw = read_csv_typed(spark, folder, text)
+    typed = raw.select(*[(F.col(c) if kind == "string" else parse_double(c)).alias(c) for c, kind in TRAINING_FIELDS])
+    register_view(modelling_view(typed), MODELLING_VIEW)
     rows = with_split(modelling_rows(typed))
     model = M.ridge_pipeline(REG_PARAM).fit(rows.where(F.col("side") == "training").select(*FEATURES, LABEL))
-    read = typed.agg(F.countDistinct("_file").alias("files"), F.count(F.lit(1)).alias("file_rows"))
+    # The listed files, so that one with nothing but a header counts as well.
+    read = typed.agg(F.lit(len(raw.inputFiles())).cast("long").alias("files"), F.count(F.lit(1)).alias("file_rows"))
     sides = rows.agg(F.count(F.lit(1)).alias("modelling_rows"), F.count_if(F.col("side") == "training").alias("training_rows"))
     error = ev.regression_metrics(M.predict(model, rows.where(F.col("side") == "test"), keep=[LABEL]))
     return read.join(sides).join(error).select("files", "file_rows", "modelling_rows", "training_rows", F.col("rows").alias("test_rows"), "rmse", "r2")
