@@ -55,12 +55,13 @@ def screen_features(df: DataFrame, candidates: Sequence[str], label: str = LABEL
     pairs = long_values(df, candidates, extra={"y": F.col(label)}).where(is_present("x") & is_present("y"))
     stats = pairs.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("x", "y").alias("_r"),
-        F.var_pop("x").alias("_vx"),
-        F.var_pop("y").alias("_vy"),
+        F.covar_pop("x", "y").alias("_c"),
+        F.stddev_pop("x").alias("_sx"),
+        F.stddev_pop("y").alias("_sy"),
     )
     named = df.sparkSession.createDataFrame([(c,) for c in candidates], "feature string")
-    corr = F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_r"))
+    # Spark's own correlation fails on a constant column.
+    corr = F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_c") / F.col("_sx") / F.col("_sy"))
     long = F.broadcast(named).join(stats, "feature", "left").select(
         "feature", F.coalesce("n", F.lit(0)).alias("n"), corr.alias("corr")
     )
@@ -69,6 +70,29 @@ def screen_features(df: DataFrame, candidates: Sequence[str], label: str = LABEL
     return long.select("feature", "n", "corr", weak.alias("weak"), rank.alias("rank"))
 
 
+def shared_information(df: DataFrame, candidates: Sequence[str], label: str = LABEL, bins: int = 10) -> DataFrame:
+    """How much each candidate tells about the label, whatever the shape of their relation.
+
+    Values are cut into ``bins`` groups of about equal size, and the mutual information
+    of the joint counts is given in bits: 0 if independent. A correlation misses a
+    U-shaped relation, this does not. Returns feature, rows, information (null without
+    rows) and rank. After two passes only bins x bins counts per candidate remain.
+    """
+    pairs = long_values(df, candidates, extra={"y": F.col(label).cast("double")}).where(is_present("x") & is_present("y"))
+    shares = F.array(*[F.lit(i / bins) for i in range(1, bins)])
+    cuts = pairs.groupBy("feature").agg(F.percentile_approx("x", shares, 10_000).alias("xs"), F.percentile_approx("y", shares, 10_000).alias("ys"))
+    group = lambda value, ends: F.size(F.filter(F.array_distinct(ends), lambda end: F.col(value) > end))
+    placed = pairs.join(F.broadcast(cuts), "feature").select("feature", group("x", F.col("xs")).alias("bx"), group("y", F.col("ys")).alias("by"))
+    joint = placed.groupBy("feature", "bx", "by").agg(F.count(F.lit(1)).alias("n"))
+    total = lambda *keys: F.sum("n").over(Window.partitionBy("feature", *keys))
+    each = joint.select("feature", "n", total().alias("rows"), total("bx").alias("nx"), total("by").alias("ny"))
+    bits = F.sum(F.col("n") / F.col("rows") * F.log2(F.col("n") * F.col("rows") / (F.col("nx") * F.col("ny"))))
+    found = each.groupBy("feature").agg(F.sum("n").alias("rows"), F.greatest(bits, F.lit(0.0)).alias("information"))
+    named = df.sparkSession.createDataFrame([(c,) for c in candidates], "feature string")
+    rank = F.row_number().over(Window.orderBy(F.col("information").desc_nulls_last(), "feature")).cast("int")
+    return named.join(found, "feature", "left").select("feature", F.coalesce("rows", F.lit(0)).alias("rows"), "information", rank.alias("rank"))
+
+
 def binned_label_means(df: DataFrame, candidates: Sequence[str], label: str = LABEL, bins: int = 10) -> DataFrame:
     """Mean label per equal-width bin of each candidate.
 

@@ -37,6 +37,11 @@ def prepare_modelling_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(MODELLING_VIEW)
 
 
+def feature_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the 16 features tells about the label, in bits, also where it is not linear."""
+    return explore.shared_information(modelling_view(players(spark, data_dir)), FEATURES)
+
+
 def null_label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null labels and row counts before and after cleaning, in one pass."""
     p = players(spark, data_dir)
