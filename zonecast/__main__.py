@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import argparse
 
-from zonecast.plans import certainty, explore, ingest, profile, ridge, scoring, trees
+from zonecast.plans import certainty, effects, explore, ingest, profile, ridge, scoring, standings, trees, updates
 from zonecast.session import build_session
 
-JOB_MODULES = [certainty, explore, ingest, profile, ridge, scoring, trees]
+JOB_MODULES = [certainty, effects, explore, ingest, profile, ridge, scoring, standings, trees, updates]
 
 
 def find_job(name: str):

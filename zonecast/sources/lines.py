@@ -109,6 +109,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return split.withColumn("reason", quarantine_reason(F.col("line"), F.col("_fields"))).drop("_fields")
 
 
+def well_formed_lines(lines: DataFrame) -> DataFrame:
+    """The data lines, all copies included, that no reason sets aside."""
+    line = drop_carriage_return(F.col("line"))
+    return lines.where((F.col("line_no") >= 1) & quarantine_reason(line, split_fields(line)).isNull())
+
+
 def incoming_player_lines(lines: DataFrame) -> DataFrame:
     """Every copy of every well-formed player line, typed, with its arrival keys.
 
