@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.tables import documents
-from zonecast.llm.repeats import remove_repeats
+from zonecast.llm.repeats import _anchored, _stretches, remove_repeats
 from zonecast.llm.suffixes import same_prefixes, suffix_order
 
 
@@ -43,6 +44,17 @@ def test_matches_direct_search(spark, length, part_bytes):
     assert all(r.n_bytes == len(r.kept) + sum(s.end - s.start for s in r.spans) for r in rows)
 
 
+def test_shared_text_goes_once_from_every_group():
+    """One passage in all documents of a group, the earliest document last."""
+    random.seed(2)
+    passage = "".join(random.choices("abcdefgh ", k=400))
+    part = pa.table({"doc_id": [*range(50, 0, -1), None], "text": [f"{i:>60}{passage}" for i in range(51)], "part": [3] * 51})
+    _, _, anchors, _, _, _ = _anchored([t.encode() for t in part.column("text").to_pylist()], 50)
+    rows = _stretches(part, pa.table({"part": [3], "anchors": [np.unique(anchors).tobytes()]}), 50, 4).to_pylist()
+    assert [r["bucket"] for r in rows if not r["content"]] == [-4]
+    assert sum(r["content"].count(passage[200:230].encode()) for r in rows) <= 4
+
+
 def test_suffix_order_matches_sorting():
     rng = np.random.default_rng(4)
     for _ in range(500):

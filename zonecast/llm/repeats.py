@@ -8,7 +8,9 @@ size of the corpus, so the work is dealt out by content first:
    grams in it. Equal strings have equal anchors, so a string whose anchor occurs in
    one document only cannot repeat and is left out.
 2. The remaining stretches of text go to the partition of their anchor, where all
-   equal strings meet. There their suffixes are sorted with a difference cover
+   equal strings meet. A stretch that an earlier document of the same group has
+   in full is settled before and stays behind, so the inside of a passage that very
+   many documents share arrives once per group. There the suffixes are sorted with a difference cover
    (triples, recursion on names, merge), and neighbours in that order with equal
    prefixes form the classes of equal strings.
 3. Each document gets back the stretches that an earlier document has.
@@ -25,6 +27,7 @@ from zonecast.llm.suffixes import same_prefixes, suffix_order
 
 LENGTH = 50
 PART_BYTES = 2 << 20
+PARTS_PER_LIST = 8
 SORTED_BYTES = 1 << 20
 COMPARED_STRINGS = 1 << 20
 _LAST_ID = np.iinfo(np.int64).max
@@ -102,6 +105,13 @@ def _numbers(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
     return [np.frombuffer(v, kind) for v in column.to_pylist()]
 
 
+def _among(values: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Which values occur in the sorted ``found``."""
+    if not len(found):
+        return np.zeros(len(values), bool)
+    return found[np.minimum(np.searchsorted(found, values), len(found) - 1)] == values
+
+
 def _repeated_anchors(lists: pa.Table) -> pa.Table:
     """Tell each part which of its anchors other documents have as well."""
     single, several = _numbers(lists.column("single"), np.uint64), _numbers(lists.column("several"), np.uint64)
@@ -109,14 +119,18 @@ def _repeated_anchors(lists: pa.Table) -> pa.Table:
     repeated = np.union1d(values[parts > 1], np.concatenate(several))
     rows = []
     for part, a, b in zip(lists.column("part").to_pylist(), single, several):
-        own = np.concatenate([a[np.isin(a, repeated, assume_unique=True)], b])
+        own = np.concatenate([a[_among(a, repeated)], b])
         if len(own):
             rows.append((part, own.tobytes()))
     return _table(rows, ["part", "anchors"], 1)
 
 
 def _stretches(part: pa.Table, repeated: pa.Table, length: int, buckets: int) -> pa.Table:
-    """Text around the repeated anchors, dealt to the anchors' buckets."""
+    """Text around the repeated anchors, dealt to the anchors' buckets.
+
+    Of equal stretches only the earliest document's goes there. The others are gone
+    for certain; their places go to a bucket of the part's own, numbered below zero.
+    """
     names = [c.split()[0] for c in _STRETCHES.split(", ")]
     if not part.num_rows or not repeated.num_rows:
         return _table([], names, 2)
@@ -127,14 +141,25 @@ def _stretches(part: pa.Table, repeated: pa.Table, length: int, buckets: int) ->
     anchors, docs, first, last = anchors[chosen], docs[chosen], first[chosen], last[chosen]
     owners = np.array([_LAST_ID if i is None else i for i in ids], np.int64)[docs]
     starts, sizes = begins[docs] + first, last - first + length
+    pieces = [data[s : s + n] for s, n in zip(starts.tolist(), sizes.tolist())]
+    numbers: dict[bytes, int] = {}
+    text_of = np.fromiter((numbers.setdefault(piece, len(numbers)) for piece in pieces), np.int64, len(pieces))
+    least = np.full(len(numbers), _LAST_ID)
+    np.minimum.at(least, text_of, owners)
+    settled = owners > least[text_of]
+    number, rows = part.column("part")[0].as_py(), []
+    if settled.any():
+        places = [n[settled].astype(np.int32).tobytes() for n in (sizes, docs, first)]
+        rows.append((-1 - number, number, b"", places[0], b"", b"", *places[1:]))
+    left = np.flatnonzero(~settled)
+    anchors, sizes, owners, docs, first = (n[left] for n in (anchors, sizes, owners, docs, first))
     slots = (anchors >> np.uint64(16)).astype(np.uint8)
     ends = np.searchsorted(_bucket(anchors, buckets), np.arange(buckets + 1))
-    number, rows = part.column("part")[0].as_py(), []
     for bucket in np.flatnonzero(np.diff(ends)):
         own = slice(ends[bucket], ends[bucket + 1])
-        content = b"".join([data[s : s + n] for s, n in zip(starts[own].tolist(), sizes[own].tolist())])
-        numbers = (sizes[own].astype(np.int32), slots[own], owners[own], docs[own].astype(np.int32), first[own].astype(np.int32))
-        rows.append((int(bucket), number, content, *[n.tobytes() for n in numbers]))
+        content = b"".join([pieces[i] for i in left[own].tolist()])
+        arrays = (sizes[own].astype(np.int32), slots[own], owners[own], docs[own].astype(np.int32), first[own].astype(np.int32))
+        rows.append((int(bucket), number, content, *[n.tobytes() for n in arrays]))
     return _table(rows, names, 2)
 
 
@@ -167,6 +192,9 @@ def _bounded(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
 
 def _earlier_copies(lists: pa.Table, length: int) -> pa.Table:
     """Byte ranges of each document that an earlier document has as well."""
+    if lists.column("bucket")[0].as_py() < 0:
+        ends = [(a + n).tobytes() for a, n in zip(_numbers(lists.column("starts"), np.int32), _numbers(lists.column("sizes"), np.int32))]
+        return pa.table({"part": lists.column("part"), "docs": lists.column("docs"), "starts": lists.column("starts"), "ends": pa.array(ends, pa.binary())})
     kinds = {"sizes": np.int32, "slots": np.uint8, "ids": np.int64, "docs": np.int32, "starts": np.int32}
     columns = {name: _numbers(lists.column(name), kind) for name, kind in kinds.items()}
     sizes, slots, ids, docs, starts = (np.concatenate(columns[name]) for name in kinds)
@@ -271,7 +299,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, part_bytes: int = PART
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", part)
     by_part = texts.groupBy("part")
-    lists = by_part.applyInArrow(lambda t: _list_anchors(t, length, parts), "bucket long, part long, single binary, several binary")
+    lists = by_part.applyInArrow(lambda t: _list_anchors(t, length, 1 + parts // PARTS_PER_LIST), "bucket long, part long, single binary, several binary")
     repeated = lists.groupBy("bucket").applyInArrow(_repeated_anchors, "part long, anchors binary")
     stretches = by_part.cogroup(repeated.groupBy("part")).applyInArrow(lambda t, r: _stretches(t, r, length, parts), _STRETCHES)
     ranges = stretches.groupBy("bucket").applyInArrow(lambda t: _earlier_copies(t, length), "part long, docs binary, starts binary, ends binary")
