@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.tables import documents
-from zonecast.llm.repeats import _anchored, _stretches, remove_repeats
+from zonecast.llm.repeats import _anchored, _bucket, _stretches, remove_repeats
 from zonecast.llm.suffixes import same_prefixes, suffix_order
 
 
@@ -55,6 +55,13 @@ def test_shared_text_goes_once_from_every_group():
     assert sum(r["content"].count(passage[200:230].encode()) for r in rows) <= 4
 
 
+def test_anchors_spread_over_all_buckets():
+    random.seed(3)
+    _, _, anchors, _, _, _ = _anchored(["".join(random.choices("abcdefgh ", k=100_000)).encode()], 50)
+    held = np.bincount(_bucket(anchors, 40), minlength=40)
+    assert held.max() < 1.5 * held.mean() and held.min() > 0.5 * held.mean()
+
+
 def test_suffix_order_matches_sorting():
     rng = np.random.default_rng(4)
     for _ in range(500):

@@ -70,7 +70,8 @@ def _anchored(texts: list[bytes], length: int):
     anchors = hashes[begins[docs] + within]
     new = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (docs[1:] != docs[:-1])])) if len(docs) else np.zeros(0, np.int64)
     last = np.append(new[1:], len(docs)) - 1 if len(new) else new
-    return data, begins, anchors[new], docs[new], within[new], within[last]
+    # The smallest of many hashes is itself small; this spreads the anchors evenly over the buckets again.
+    return data, begins, anchors[new] * np.uint64(0x9E3779B97F4A7C15), docs[new], within[new], within[last]
 
 
 def _bucket(anchors: np.ndarray, buckets: int) -> np.ndarray:
