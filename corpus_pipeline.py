@@ -31,9 +31,19 @@ def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFr
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, as they have no letters."""
-    found = identify_languages(docs, fit_languages(docs))
-    return _without(spark, docs, found.where(F.col("lang_pred") == UNKNOWN))
+    """Fill in missing languages, and drop documents in which none can be told.
+
+    The latter have no letters. A language that is given stays as it is. Only the ids
+    of documents that change are written and joined.
+    """
+    found = identify_languages(docs, fit_languages(docs), keep=["lang"])
+    changed = found.where((F.col("lang_pred") == UNKNOWN) | F.col("lang").isNull())
+    path = run_folder(spark, "languages")
+    changed.groupBy(F.col("doc_id").alias("told_id")).agg(F.min("lang_pred").alias("told")).write.parquet(path)
+    told = spark.read.parquet(path)
+    lang = F.coalesce(docs["lang"], told["told"]).alias("lang")
+    joined = docs.join(told, docs["doc_id"] == told["told_id"], "left").where(told["told"].isNull() | (told["told"] != UNKNOWN))
+    return joined.select(*[lang if c == "lang" else docs[c] for c in docs.columns])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ with the most letters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -132,13 +132,16 @@ def viterbi(scores: np.ndarray, starts: np.ndarray, sizes: np.ndarray, penalty:
     return labels
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY, keep: Sequence[str] = ()
+) -> DataFrame:
     """Label the language of every text.
 
     Returns one row per input row: doc_id, lang_pred, score (the share of
     letters in that language) and spans (lang, start and end in code points, end
     exclusive) from the first word of each run to the next run. A text that is null or has no letter gets ``und``, score 0
-    and no spans; so does every text if the model knows no language.
+    and no spans; so does every text if the model knows no language. The columns in
+    ``keep`` follow unchanged.
     """
     names = np.array([*model.languages, UNKNOWN], object)
 
@@ -167,9 +170,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
             [pa.array(langs, pa.string()), pa.array(begins, pa.int64()), pa.array(ends, pa.int64())], ["lang", "start", "end"]
         )
         return pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array(names[winner], pa.string()), pa.array(share), pa.ListArray.from_arrays(pa.array(offsets), spans)],
-            ["doc_id", "lang_pred", "score", "spans"],
+            [
+                part.column("doc_id"), pa.array(names[winner], pa.string()), pa.array(share),
+                pa.ListArray.from_arrays(pa.array(offsets), spans), *[part.column(c) for c in keep],
+            ],
+            ["doc_id", "lang_pred", "score", "spans", *keep],
         )
 
     schema = "doc_id long, lang_pred string, score double, spans array<struct<lang: string, start: long, end: long>>"
-    return map_texts(docs.select("doc_id", "text"), work, schema, limit=SLICE_BYTES)
+    kept = "".join(f", {c} {dict(docs.dtypes)[c]}" for c in keep)
+    return map_texts(docs.select("doc_id", "text", *keep), work, schema + kept, limit=SLICE_BYTES)
