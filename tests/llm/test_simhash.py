@@ -3,10 +3,11 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.tables import documents
 from zonecast.llm.components import connected_components
-from zonecast.llm.simhash import fingerprint_links, near_duplicates, simhash
+from zonecast.llm.simhash import _crowd_links, fingerprint_links, near_duplicates, shared_lists, simhash
 
 
 def plain_simhash(text, words):
@@ -75,7 +76,16 @@ def test_crowds_are_connected_without_all_pairs(spark):
     links = fingerprint_links(spark.createDataFrame([(v,) for v in near] + [(~center,)], "fingerprint long"), crowd=500).distinct()
     links = spark.createDataFrame(links.collect(), links.schema)
     assert len(near) > 7_000
-    assert connected_components(links).agg({"component": "max", "node": "count"}).first()[:] == (min(near), len(near) - 1)
+    assert connected_components(links).agg(F.max("component"), F.count("node")).first()[:] == (min(near), len(near) - 1)
+
+
+def test_lists_are_never_broadcast(spark):
+    """Spark takes the lists for as small as their input, though they are many times larger."""
+    prints = spark.createDataFrame([(5,), (7,), (1 << 40,)], "fingerprint long")
+    lists = shared_lists(prints, 5)
+    assert {r.fingerprint for r in lists.collect()} == {5, 7, 1 << 40}
+    assert "Broadcast" not in lists._jdf.queryExecution().toString()
+    assert "Broadcast" not in _crowd_links(prints, 3)._jdf.queryExecution().toString()
 
 
 def test_long_chain_is_one_component(spark):

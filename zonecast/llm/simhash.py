@@ -92,10 +92,24 @@ def _crowd_links(prints: DataFrame, distance: int) -> DataFrame:
         flips = F.explode(F.array(*[F.lit(f) for f in _flips(most)])).alias("flip")
         return prints.select(F.col("fingerprint").alias(name), flips).select(F.col(name).bitwiseXOR(F.col("flip")).alias("value"), name)
 
-    owners = around(distance // 2, "b").groupBy("value").agg(F.min("b").alias("b"))
+    owners = around(distance // 2, "b").groupBy("value").agg(F.min("b").alias("b")).hint("merge")
     return around(distance - distance // 2, "a").join(owners, "value").where("a != b").select("a", "b").distinct()
 
 
+def shared_lists(prints: DataFrame, least: int) -> DataFrame:
+    """(slot, shared, fingerprint, size): the index lists that hold more than one fingerprint.
+
+    There are up to 70 lists for each fingerprint, which Spark doesn't foresee from the
+    size of its input. So the lists' sizes are merged in, never sent to every executor.
+    """
+    masks = F.array(*[F.lit(m) for m in _masks(least - 1)])
+    entries = prints.select("fingerprint", F.posexplode(masks).alias("slot", "mask")).select(
+        "slot", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("shared"), "fingerprint"
+    )
+    sizes = entries.groupBy("slot", "shared").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return entries.join(sizes.hint("merge"), ["slot", "shared"])
+
+
 def fingerprint_links(prints: DataFrame, distance: int = 3, crowd: int = CROWD) -> DataFrame:
     """Pairs of different fingerprints that differ in at most ``distance`` bits.
 
@@ -105,18 +119,13 @@ def fingerprint_links(prints: DataFrame, distance: int = 3, crowd: int = CROWD)
     if not 0 < distance < 7:
         raise ValueError("distance must be 1 to 6 bits")
     least = 8 - distance
-    masks = F.array(*[F.lit(m) for m in _masks(least - 1)])
-    entries = prints.select("fingerprint", F.posexplode(masks).alias("slot", "mask")).select(
-        "slot", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("shared"), "fingerprint"
-    )
     folder = run_folder(prints.sparkSession, "fingerprint-lists")
-    sizes = entries.groupBy("slot", "shared").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    entries.join(sizes, ["slot", "shared"]).write.parquet(folder)
+    shared_lists(prints, least).write.parquet(folder)
     lists = prints.sparkSession.read.parquet(folder)
 
     short = lists.where(F.col("size") <= crowd)
     a, b = (short.select("slot", "shared", F.col("fingerprint").alias(name)) for name in "ab")
-    tally = a.join(b, ["slot", "shared"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("lists"))
+    tally = a.join(b.hint("merge"), ["slot", "shared"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("lists"))
     crowded = lists.where(F.col("size") > crowd).select("fingerprint").distinct()
     close = tally.where((F.col("lists") >= least) & (_differ("a", "b") <= distance)).select("a", "b")
     # A pair that shares a crowded list lacks it in its tally, but both are in the crowd.
