@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.tables import documents
-from zonecast.llm.components import connected_components
+from zonecast.llm.components import _large_star, _small_star, connected_components
 from zonecast.llm.simhash import _crowd_links, fingerprint_links, near_duplicates, shared_lists, simhash
 
 
@@ -97,3 +97,10 @@ def test_long_chain_is_one_component(spark):
 def test_empty_table_and_wordless_texts(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
     assert simhash(b" \n", 3) == 0
+
+
+def test_links_are_never_broadcast(spark):
+    links = spark.createDataFrame([(2, 1), (3, 2)], "u long, v long")
+    joined = _small_star(_large_star(links))
+    assert {tuple(r) for r in joined.collect()} == {(2, 1), (3, 1)}
+    assert "Broadcast" not in joined._jdf.queryExecution().toString()

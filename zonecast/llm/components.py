@@ -1,7 +1,8 @@
 """Connected components of an undirected graph, by alternating star steps.
 
 Every step is a pair of aggregations and joins over the links, so no component
-is ever gathered in one place. Each round is written to the shared work folder,
+is ever gathered in one place. The joins merge, as links that compress well look small
+enough to broadcast when they are not. Each round is written to the shared work folder,
 which cuts the lineage and survives lost executors.
 """
 
@@ -16,12 +17,12 @@ from zonecast.session import run_folder
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("u").agg(F.min("v").alias("m"))
-    moved = links.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = links.join(least.hint("merge"), "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(least.select("u", F.col("m").alias("v"))).distinct()
 
 
