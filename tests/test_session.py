@@ -3,7 +3,7 @@
 import subprocess
 import sys
 
-from zonecast.plans.common import spread
+from zonecast.plans.common import FIT_PARTS, spread
 from zonecast.session import run_folder, shared_root
 
 
@@ -21,6 +21,16 @@ def test_spread_gives_one_layout_for_any_input(spark):
     assert layouts[0] == layouts[1] and len(layouts[0]) == parts
 
 
+def test_spread_bounds_its_parts(spark):
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        spreads = spread(spark.range(100).selectExpr("id AS Id"))
+        assert spreads.rdd.getNumPartitions() == FIT_PARTS < 40 and spreads.count() == 100
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+
+
 FRESH = """
 import sys
 from zonecast.session import build_session
