@@ -181,3 +181,7 @@ def test_shifted_grams_give_the_same_fold_errors(spark):
             b, w = _ridge_numpy(x[fit_rows], y[fit_rows], lam)
             rmse = float(np.sqrt(np.mean((y[held] - b - x[held] @ w) ** 2)))
             assert math.isclose(point.fold_rmse[k], rmse, rel_tol=1e-8)
+
+
+def test_fits_write_no_checkpoints(spark):
+    assert all(p.getStages()[-1].getCheckpointInterval() == -1 for p in (M.tree_pipeline(), M.forest_pipeline()))
