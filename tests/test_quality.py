@@ -4,6 +4,7 @@
 import numpy as np
 
 from zonecast.operators import quality
+from zonecast.plans.profile import validate_player_rows
 from zonecast.schema import TRAINING_COLUMNS, TRAINING_SCHEMA
 
 
@@ -125,3 +126,12 @@ def test_rating_regimes_flag_mixed_matches(spark):
     ]
     out = {r["matchId"]: tuple(r)[1:] for r in quality.rating_regimes(spark.createDataFrame(rows, TRAINING_SCHEMA)).collect()}
     assert out == {"m1": (2, 1, 1, 0, True), "m2": (2, 0, 1, 1, False), "m3": (1, 1, 0, 0, False)}
+
+
+def test_validation_keeps_no_copy_of_the_table(spark, tmp_path, monkeypatch):
+    rows = [_player(Id="good", winPlacePerc=0.5), _player(Id="bad", winPlacePerc=2.0)]
+    spark.createDataFrame(rows, TRAINING_SCHEMA).write.parquet(f"{tmp_path}/player_stats.parquet")
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda rows, *level: kept.append(rows) or rows)
+    assert [tuple(r) for r in validate_player_rows(spark, str(tmp_path)).collect()] == [("bad", ["label_range"])]
+    assert not kept

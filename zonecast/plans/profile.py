@@ -41,12 +41,12 @@ def conflicting_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking any data-dictionary rule; failing and passing rows are
-    written to separate tables from one persisted, checked pass."""
-    checked = players(spark, data_dir).withColumn("failed", quality.validation_failures(players(spark, data_dir))).persist()
+    written to separate tables. Each reads the compressed table anew, which is
+    much smaller than a kept copy of all its columns."""
+    checked = players(spark, data_dir).withColumn("failed", quality.validation_failures(players(spark, data_dir)))
     root = output_folder(spark, "player_validation")
     written(checked.where(F.size("failed") == 0).drop("failed"), f"{root}/passing")
     failing = written(checked.where(F.size("failed") > 0), f"{root}/quarantine")
-    checked.unpersist()
     return failing.select("Id", "failed")
 
 
