@@ -33,6 +33,24 @@ def test_ranks_equal_brute_force_in_a_large_match(spark):
     assert all(r.kills_rank == expected[r.Id, r.matchId] for r in got)
 
 
+def test_ranks_are_the_same_however_large_a_match_counts(spark):
+    draw = random.Random(5)
+    rows = [(f"p{i}", f"m{i % 7}" if i % 11 else None, float(draw.randrange(9)) if i % 13 else None) for i in range(400)]
+    rows += [("nan", "m1", math.nan), *rows[:30]]
+    table = spark.createDataFrame(rows, "Id string, matchId string, kills double")
+    expected = sorted((i, m or "", brute_rank(rows, m, x) if m else None, str(x)) for i, m, x in rows)
+    for most in (0, 60, 1_000):
+        got = match_ranks(table, run_folder(spark, "ranks"), ["kills"], ["kills"], most).collect()
+        assert sorted((r.Id, r.matchId or "", r.kills_rank, str(r.kills)) for r in got) == expected
+
+
+def test_ordinary_matches_are_ranked_after_one_shuffle(spark):
+    rows = spark.range(500).selectExpr("string(id) AS Id", "string(id % 9) AS matchId", "double(id % 5) AS kills", "double(id % 3) AS heals")
+    ranks = match_ranks(rows, run_folder(spark, "ranks"), ["kills", "heals"])
+    plan = ranks._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(matchId") == plan.count("Exchange hashpartitioning") == 1
+
+
 def test_teammates_share_a_valid_place(spark):
     players = spark.createDataFrame(
         [("a", "g", "m", 5), ("a", "g", "m", 5), ("b", "g", "m", 5), ("c", "h", "m", 5), ("d", "i", "n", None)],

@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 
@@ -20,6 +22,11 @@ from pyspark.sql import functions as F
 from zonecast.functions.columns import is_present, present_or_null
 from zonecast.schema import FEATURES, LABEL
 
+# Most rows of one match that a single task ranks; ordinary matches have about a hundred.
+MATCH_ROWS = 10_000
+# Rows to a part when matches are ranked, few enough to be sorted in memory.
+PART_ROWS = 500_000
+
 
 def feature_label_pairs(df: DataFrame, candidates: Sequence[str], label: str = LABEL) -> DataFrame:
     """One row per input row and candidate: (feature, value, label).
@@ -202,15 +209,57 @@ def team_features(players: DataFrame, features: list[str] = FEATURES) -> DataFra
     return players.distinct().groupBy("matchId", "groupId").agg(*stats)
 
 
-def match_ranks(players: DataFrame, folder: str, features: list[str] = FEATURES, keep: list[str] = ()) -> DataFrame:
+def match_ranks(
+    players: DataFrame, folder: str, features: list[str] = FEATURES, keep: list[str] = (), most: int = MATCH_ROWS
+) -> DataFrame:
     """Share of the match's other players with a smaller value, per row and feature.
 
     Counts the match's distinct rows; nulls and NaN are left out and get no rank,
-    nor do rows without a matchId. Equal values share a rank. A match of any size
-    works: its values are counted first and then summed up range by range, so no
-    task ever holds a whole match. Both intermediate tables are written to ``folder``.
-    The columns in ``keep`` follow the ranks unchanged.
+    nor do rows without a matchId. Equal values share a rank. The rows of an ordinary
+    match meet in one task; those of a match with more than ``most`` rows are ranked
+    without ever being in one place. The columns in ``keep`` follow the ranks unchanged.
+    The sizes of the matches and the steps for large ones are written to ``folder``.
     """
+    players.groupBy("matchId").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/matches")
+    matches = players.sparkSession.read.parquet(f"{folder}/matches").where(F.col("matchId").isNotNull())
+    large = matches.where(F.col("rows") > most).select("matchId")
+    rows, largest = matches.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.max("rows")).first()
+
+    parts = max(int(players.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // PART_ROWS + 1)
+    ordinary = players.where(F.col("matchId").isNotNull()).join(large, "matchId", "left_anti")
+    unranked = [F.lit(None).cast("double").alias(f"{c}_rank") for c in features]
+    found = _ranks_of_ordinary_matches(ordinary, parts, features, keep).union(
+        players.where(F.col("matchId").isNull()).select("Id", "matchId", *unranked, *keep)
+    )
+    if (largest or 0) > most:
+        found = found.union(_ranks_of_large_matches(players.join(large, "matchId", "left_semi"), folder, features, keep))
+    return found
+
+
+def _ranks_of_ordinary_matches(players: DataFrame, parts: int, features: list[str], keep: list[str]) -> DataFrame:
+    """Ranks of matches whose rows fit into one task. One shuffle brings them together."""
+    names = [f"{c}_rank" for c in features]
+
+    def rank(match: pa.Table) -> pa.Table:
+        for name in names:
+            values = match[name].to_numpy()
+            missing = np.isnan(values)
+            ordered = np.sort(values[~missing])
+            ranks = np.searchsorted(ordered, values) / max(len(ordered) - 1, 1)
+            match = match.set_column(match.column_names.index(name), name, pa.array(ranks, mask=missing))
+        copies = match["_copies"].to_numpy()
+        return match.drop_columns(["_copies"]).take(np.repeat(np.arange(len(copies)), copies))
+
+    distinct = players.repartition(parts, "matchId").groupBy(*players.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    values = [F.col(c).cast("double").alias(name) for c, name in zip(features, names)]
+    rows = distinct.select("Id", "matchId", *values, *keep, "_copies")
+    return rows.groupBy("matchId").applyInArrow(rank, rows.drop("_copies").schema)
+
+
+def _ranks_of_large_matches(players: DataFrame, folder: str, features: list[str], keep: list[str]) -> DataFrame:
+    """Ranks in matches of any size: values are counted first and then summed up range
+    by range, so no task ever holds a whole match. Both intermediate tables are
+    written to ``folder``."""
     spark = players.sparkSession
     match = ["matchId", "feature"]
     values = long_values(players.distinct(), features, extra={"matchId": F.col("matchId")}).where(is_present("x"))
