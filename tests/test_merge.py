@@ -53,6 +53,21 @@ def test_a_newer_line_for_other_players_leaves_conflicting_rows(spark):
     assert sorted((r.Id, r.kills) for r in table.read().collect()) == [("a", 1.0), ("a", 2.0), ("b", 7.0)]
 
 
+def test_a_table_starts_after_one_shuffle(spark, monkeypatch):
+    plans, write = [], PlayerTable._write
+
+    def watched(table, rows, mode):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(table, rows, mode)
+
+    monkeypatch.setattr(PlayerTable, "_write", watched)
+    rows = [_player(Id="a"), _player(Id="a"), _player(Id="b")]
+    for files in (1, 3):
+        table = PlayerTable.create(spark, _folder(), spark.createDataFrame(rows, TRAINING_SCHEMA), buckets=2, files_per_bucket=files)
+        assert sorted(r.Id for r in table.read().collect()) == ["a", "b"]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]
+
+
 def test_spreading_a_bucket_over_files_keeps_the_same_rows(spark):
     rows = [_player(Id=f"p{i}", kills=float(i)) for i in range(40)]
     base = spark.createDataFrame(rows, TRAINING_SCHEMA)

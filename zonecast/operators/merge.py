@@ -69,9 +69,10 @@ class PlayerTable:
         spreads one bucket's rewrite over that many tasks and files, for
         buckets too large for one task.
         """
-        rows = players.select(*TRAINING_COLUMNS).distinct().withColumn(VERSION, F.lit(None).cast(VERSION_TYPE))
         table = cls(spark, path, buckets, files_per_bucket)
-        rows = table._by_bucket(rows.withColumn(BUCKET, bucket_of("Id", buckets))).withColumn(SIDE, F.lit(0))
+        # Copies of a row share its bucket, so they are dropped after the only shuffle.
+        rows = table._by_bucket(players.select(*TRAINING_COLUMNS, bucket_of("Id", buckets).alias(BUCKET))).distinct()
+        rows = rows.withColumn(VERSION, F.lit(None).cast(VERSION_TYPE)).withColumn(SIDE, F.lit(0))
         table._write(rows, "errorifexists")
         table._switch(0, dict.fromkeys(range(buckets), 0))
         return table
