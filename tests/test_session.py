@@ -43,3 +43,18 @@ for job in (profile.distinct_player_rows, trees.best_single_split, explore.split
 
 def test_jobs_run_without_a_preset_folder(small_dir):
     subprocess.run([sys.executable, "-c", FRESH, small_dir], check=True, timeout=600)
+
+
+def test_alike_rows_share_parts_of_even_size_in_a_fixed_order(spark):
+    """A third of the rows walk nowhere, more than fit into one part."""
+    rows = spark.range(6_000).selectExpr("id AS Id", "greatest(hash(id) % 3000 + 1000, 0) * 1.0D AS walkDistance", "id % 90 AS killPlace")
+    steps = {"walkDistance": 150, "killPlace": 10}
+    layouts = [spread(df, alike=steps).rdd.glom().collect() for df in (rows.coalesce(1), rows.repartition(11))]
+    assert layouts[0] == layouts[1] and sum(map(len, layouts[0])) == 6_000
+    assert max(map(len, layouts[0])) < 1.3 * 6_000 / len(layouts[0])
+    ranges = [(min(r.walkDistance for r in part), max(r.walkDistance for r in part)) for part in layouts[0]]
+    assert all(before[1] < after[0] + 1 for before, after in zip(ranges, ranges[1:]))
+    for part in layouts[0]:
+        cells = [(r.walkDistance // 150, r.killPlace // 10) for r in part]
+        assert cells == sorted(cells)
+    assert spread(rows.limit(0), alike=steps).count() == 0
