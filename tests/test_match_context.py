@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from zonecast.operators.explore import match_ranks
+from zonecast.operators.explore import match_ranks, team_features
 from zonecast.plans.scoring import scores_against_results, team_placements
 from zonecast.schema import FEATURES, LABEL, PREDICTION
 from zonecast.session import run_folder
@@ -51,6 +51,21 @@ def test_ordinary_matches_are_ranked_after_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning(matchId") == plan.count("Exchange hashpartitioning") == 1
 
 
+def test_team_statistics_come_with_the_ranks_and_without_another_shuffle(spark):
+    draw = random.Random(8)
+    rows = [(f"p{i}", f"t{i % 3}" if i % 10 else None, f"m{i % 7}" if i % 11 else None, float(draw.randrange(9)) if i % 13 else None) for i in range(300)]
+    table = spark.createDataFrame([*rows, *rows[:40]], "Id string, groupId string, matchId string, kills double")
+    names = ["kills_mean", "kills_max"]
+    alone = match_ranks(table, run_folder(spark, "ranks"), ["kills"], ["groupId"])
+    teams = {(r.matchId, r.groupId): (r.kills_mean, r.kills_max) for r in team_features(table, ["kills"]).collect() if r.matchId and r.groupId}
+    expected = sorted(str((r.Id, r.kills_rank, *teams.get((r.matchId, r.groupId), (None, None)))) for r in alone.collect())
+    for most in (0, 45, 1_000):
+        got = match_ranks(table, run_folder(spark, "ranks"), ["kills"], most=most, with_team=True)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert sorted(str((r.Id, r.kills_rank, *[r[c] for c in names])) for r in got.collect()) == expected
+    assert plan.count("Exchange hashpartitioning(matchId") == plan.count("Exchange hashpartitioning") == 1
+
+
 def test_teammates_share_a_valid_place(spark):
     players = spark.createDataFrame(
         [("a", "g", "m", 5), ("a", "g", "m", 5), ("b", "g", "m", 5), ("c", "h", "m", 5), ("d", "i", "n", None)],

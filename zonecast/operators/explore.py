@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.columns import is_present, present_or_null
@@ -200,17 +200,21 @@ def drift(train: DataFrame, score: DataFrame, columns: Sequence[str]) -> DataFra
     )
 
 
+def _team_statistics(features: list[str]) -> list[tuple[str, Column]]:
+    """Name and aggregate of every team statistic: mean and maximum of each feature."""
+    return [(f"{c}_{name}", f(present_or_null(c))) for c in features for name, f in (("mean", F.avg), ("max", F.max))]
+
+
 def team_features(players: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Mean and maximum of every feature per team, over its distinct rows.
 
     Nulls and NaN are left out; repeated rows count once.
     """
-    stats = [f(present_or_null(c)).alias(f"{c}_{name}") for c in features for name, f in (("mean", F.avg), ("max", F.max))]
-    return players.distinct().groupBy("matchId", "groupId").agg(*stats)
+    return players.distinct().groupBy("matchId", "groupId").agg(*[value.alias(name) for name, value in _team_statistics(features)])
 
 
 def match_ranks(
-    players: DataFrame, folder: str, features: list[str] = FEATURES, keep: list[str] = (), most: int = MATCH_ROWS
+    players: DataFrame, folder: str, features: list[str] = FEATURES, keep: list[str] = (), most: int = MATCH_ROWS, with_team: bool = False
 ) -> DataFrame:
     """Share of the match's other players with a smaller value, per row and feature.
 
@@ -219,6 +223,9 @@ def match_ranks(
     match meet in one task; those of a match with more than ``most`` rows are ranked
     without ever being in one place. The columns in ``keep`` follow the ranks unchanged.
     The sizes of the matches and the steps for large ones are written to ``folder``.
+
+    ``with_team`` adds the statistics of ``team_features``; they are null for a player
+    without a match or team. A team is part of its match, so they take no further shuffle.
     """
     players.groupBy("matchId").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/matches")
     matches = players.sparkSession.read.parquet(f"{folder}/matches").where(F.col("matchId").isNotNull())
@@ -228,32 +235,46 @@ def match_ranks(
     parts = max(int(players.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // PART_ROWS + 1)
     ordinary = players.where(F.col("matchId").isNotNull()).join(large, "matchId", "left_anti")
     unranked = [F.lit(None).cast("double").alias(f"{c}_rank") for c in features]
-    found = _ranks_of_ordinary_matches(ordinary, parts, features, keep).union(
-        players.where(F.col("matchId").isNull()).select("Id", "matchId", *unranked, *keep)
+    statistics = _team_statistics(features) if with_team else []
+    unknown = [F.lit(None).cast("double").alias(name) for name, _ in statistics]
+    found = _ranks_of_ordinary_matches(ordinary, parts, features, keep, statistics).union(
+        players.where(F.col("matchId").isNull()).select("Id", "matchId", *unranked, *keep, *unknown)
     )
     if (largest or 0) > most:
-        found = found.union(_ranks_of_large_matches(players.join(large, "matchId", "left_semi"), folder, features, keep))
+        crowded = players.join(large, "matchId", "left_semi")
+        if with_team:
+            names = [name for name, _ in statistics]
+            crowded = crowded.join(team_features(crowded, features), ["matchId", "groupId"], "left").select(*players.columns, *names)
+            keep = [*keep, *names]
+        found = found.union(_ranks_of_large_matches(crowded, folder, features, keep))
     return found
 
 
-def _ranks_of_ordinary_matches(players: DataFrame, parts: int, features: list[str], keep: list[str]) -> DataFrame:
+def _ranks_of_ordinary_matches(
+    players: DataFrame, parts: int, features: list[str], keep: list[str], statistics: list[tuple[str, Column]]
+) -> DataFrame:
     """Ranks of matches whose rows fit into one task. One shuffle brings them together."""
     names = [f"{c}_rank" for c in features]
 
     def rank(match: pa.Table) -> pa.Table:
+        columns = {name: match[name] for name in match.column_names if name != "_copies"}
         for name in names:
-            values = match[name].to_numpy()
+            values = columns[name].to_numpy()
             missing = np.isnan(values)
             ordered = np.sort(values[~missing])
-            ranks = np.searchsorted(ordered, values) / max(len(ordered) - 1, 1)
-            match = match.set_column(match.column_names.index(name), name, pa.array(ranks, mask=missing))
-        copies = match["_copies"].to_numpy()
-        return match.drop_columns(["_copies"]).take(np.repeat(np.arange(len(copies)), copies))
+            columns[name] = pa.array(np.searchsorted(ordered, values) / max(len(ordered) - 1, 1), mask=missing)
+        copies, ranked = match["_copies"].to_numpy(), pa.table(columns)
+        return ranked if copies.max() == 1 else ranked.take(np.repeat(np.arange(len(copies)), copies))
 
     distinct = players.repartition(parts, "matchId").groupBy(*players.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    team = Window.partitionBy("matchId", "groupId")
+    # One array takes less time on its way through Arrow than a column for each statistic.
+    packed = F.array(*[value.over(team) for _, value in statistics])
+    shared = [F.when(F.col("groupId").isNotNull(), packed).alias("_team")] if statistics else []
     values = [F.col(c).cast("double").alias(name) for c, name in zip(features, names)]
-    rows = distinct.select("Id", "matchId", *values, *keep, "_copies")
-    return rows.groupBy("matchId").applyInArrow(rank, rows.drop("_copies").schema)
+    rows = distinct.select("Id", "matchId", *values, *keep, *shared, "_copies")
+    ranked = rows.groupBy("matchId").applyInArrow(rank, rows.drop("_copies").schema)
+    return ranked.select("Id", "matchId", *names, *keep, *[F.get("_team", F.lit(i)).alias(name) for i, (name, _) in enumerate(statistics)])
 
 
 def _ranks_of_large_matches(players: DataFrame, folder: str, features: list[str], keep: list[str]) -> DataFrame:
